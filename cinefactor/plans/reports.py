@@ -153,3 +153,11 @@ def tuning_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_grid_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     return tuning_log.compare_grid_settings(t.tuning_trials(spark, base_dir))
+
+
+def materialise_splits(spark: SparkSession, base_dir: str, path: str | None = None,
+                       overwrite: bool = False) -> DataFrame:
+    """Write the history partitioned by split (failing if the path exists) and report each split."""
+    from cinefactor.session import work_dir
+    return splits.materialise_splits(spark, t.ratings(spark, base_dir), path or work_dir(spark, "splits"),
+                                     overwrite)
