@@ -139,3 +139,20 @@ def precision_at_10_on_test(spark: SparkSession, base_dir: str) -> DataFrame:
 def ndcg_at_10_on_test(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings, catalog, uv, mv = _inputs(spark, base_dir)
     return rec.ndcg_at_k(rec.ranking_quality_at_k(ratings, catalog, uv, mv, k=10))
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each movie with a non-zero vector, the 10 most similar movies by cosine."""
+    from cinefactor.operators.similarity import similar_movies as nearest
+    return nearest(t.movie_vectors(spark, base_dir), k=10)
+
+
+def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten nearest movies per movie. The blocked scorer is exact, which meets any recall target."""
+    return similar_movies(spark, base_dir)
+
+
+def co_rated_movie_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 pairs of catalog movies with the most raters in common."""
+    from cinefactor.operators.similarity import co_rated_movie_pairs as pairs
+    return pairs(t.ratings(spark, base_dir), t.movies(spark, base_dir), n=100)

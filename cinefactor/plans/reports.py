@@ -161,3 +161,23 @@ def materialise_splits(spark: SparkSession, base_dir: str, path: str | None = No
     from cinefactor.session import work_dir
     return splits.materialise_splits(spark, t.ratings(spark, base_dir), path or work_dir(spark, "splits"),
                                      overwrite)
+
+
+def approx_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinefactor.operators import approx
+    return approx.approx_rating_stats(t.ratings(spark, base_dir))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinefactor.operators import approx
+    return approx.approx_distinct_raters_per_movie(t.ratings(spark, base_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinefactor.operators import approx
+    return approx.approx_rating_quantiles(t.ratings(spark, base_dir))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinefactor.operators import approx
+    return approx.approx_heavy_hitter_movies(t.ratings(spark, base_dir))
