@@ -162,6 +162,12 @@ def apply_catalog_updates(movies: DataFrame, lines: DataFrame) -> DataFrame:
     """The catalog after applying update lines: the greatest (file_name, line_no) line wins for an id;
     ids without lines keep the greatest (title, genres) of their catalog rows."""
     updates = parse_catalog_lines(lines).where(F.col("reason").isNull())
+    return apply_parsed_catalog_updates(movies, updates)
+
+
+def apply_parsed_catalog_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """As :func:`apply_catalog_updates`, for updates already parsed into
+    ``(movie_id, title, genres, file_name, line_no)``."""
     latest = (updates.groupBy("movie_id")
               .agg(F.max(F.struct("file_name", "line_no", "title", "genres")).alias("u"))
               .select("movie_id", F.col("u.title").alias("title"), F.col("u.genres").alias("genres")))
