@@ -50,10 +50,18 @@ def recommend_top_k(ratings: DataFrame, catalog: DataFrame, user_vectors: DataFr
     targets = catalog_targets(catalog, movie_vectors)
     if exclude is None:
         exclude = ratings
-    pairs = rated_pairs(exclude)
+    pairs = _relevant_pairs(rated_pairs(exclude), queries if users is not None else None, targets)
     return top_k_by_dot(queries, targets, k, exclude=pairs)
 
 
+def _relevant_pairs(pairs: DataFrame, queries: DataFrame | None, targets: DataFrame) -> DataFrame:
+    """Exclusion pairs that can matter: their movie is a target and, for a user subset, their user is asked for."""
+    pairs = pairs.join(targets.select(F.col("id").alias("target_id")), "target_id", "left_semi")
+    if queries is not None:
+        pairs = pairs.join(queries.select(F.col("id").alias("query_id")), "query_id", "left_semi")
+    return pairs
+
+
 def unseen_candidates(ratings: DataFrame, catalog: DataFrame, users: DataFrame,
                       block_rows: int = 4096) -> DataFrame:
     """Every (user, catalog movie) pair the user never rated.
@@ -148,7 +156,8 @@ def recommend_in_user_genres(ratings: DataFrame, catalog: DataFrame, user_vector
     allowed = (profile.join(ids, profile["genre"] == ids["genres"])
                .select(F.col("user_id").alias("query_id"), "grp"))
     queries = user_queries(user_vectors, users)
-    recs = top_k_by_dot(queries, targets, k, exclude=rated_pairs(ratings), allowed=allowed)
+    pairs = _relevant_pairs(rated_pairs(ratings), queries, targets)
+    recs = top_k_by_dot(queries, targets, k, exclude=pairs, allowed=allowed)
     return with_titles(recs, catalog)
 
 

@@ -57,57 +57,62 @@ def _top_k_rows(scores: np.ndarray, k: int):
     return rows[sel], cols[sel], vals[sel]
 
 
-def _make_block_function(k: int, cosine: bool, exclude_self: bool, use_groups: bool, final: bool):
+def _make_block_function(k: int, cosine: bool, exclude_self: bool, use_groups: bool, final: bool,
+                         chunk_rows: int, rank: int):
+    feature_cols = [f"f{i}" for i in range(rank)]
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out_cols = ["qid", "tid", "score", "position"]
         queries = left[left["kind"] == _KIND_QUERY]
         if len(queries) == 0 or len(right) == 0:
-            return pd.DataFrame({c: pd.Series(dtype="int64" if c != "score" else "float64") for c in out_cols})
+            return pd.DataFrame({"qid": pd.Series(dtype="int64"), "tid": pd.Series(dtype="int64"),
+                                 "score": pd.Series(dtype="float64"), "position": pd.Series(dtype="int64")})
         right = right.sort_values("tid", kind="stable")
         tids = right["tid"].to_numpy(dtype=np.int64)
-        tmat = np.vstack(right["features"].to_numpy()).astype(np.float64)
-        qids = queries["qid"].to_numpy(dtype=np.int64)
-        qmat = np.vstack(queries["features"].to_numpy()).astype(np.float64)
+        tmat = right[feature_cols].to_numpy(dtype=np.float64)
         if cosine:
             tmat = tmat / np.linalg.norm(tmat, axis=1, keepdims=True)
-            qmat = qmat / np.linalg.norm(qmat, axis=1, keepdims=True)
-        scores = qmat @ tmat.T
-        row_of = pd.Index(qids)
-
+        target_groups = right["grp"].to_numpy(dtype=np.int64) if use_groups else None
         excluded = left[left["kind"] == _KIND_EXCLUDE]
-        if len(excluded):
-            r = row_of.get_indexer(excluded["qid"].to_numpy(dtype=np.int64))
-            t = excluded["tid"].to_numpy(dtype=np.int64)
-            c = np.searchsorted(tids, t)
-            c_ok = np.minimum(c, len(tids) - 1)
-            hit = (r >= 0) & (c < len(tids)) & (tids[c_ok] == t)
-            scores[r[hit], c_ok[hit]] = -np.inf
-        if exclude_self:
-            c = np.searchsorted(tids, qids)
-            c_ok = np.minimum(c, len(tids) - 1)
-            hit = (c < len(tids)) & (tids[c_ok] == qids)
-            scores[np.nonzero(hit)[0], c_ok[hit]] = -np.inf
-        if use_groups:
-            allowed = left[left["kind"] == _KIND_ALLOW]
-            target_groups = right["grp"].to_numpy(dtype=np.int64)
-            mask = np.zeros(scores.shape, dtype=bool)
-            if len(allowed):
+        allowed = left[left["kind"] == _KIND_ALLOW] if use_groups else None
+        pieces = []
+        for start in range(0, len(queries), chunk_rows):
+            chunk = queries.iloc[start:start + chunk_rows]
+            qids = chunk["qid"].to_numpy(dtype=np.int64)
+            qmat = chunk[feature_cols].to_numpy(dtype=np.float64)
+            if cosine:
+                qmat = qmat / np.linalg.norm(qmat, axis=1, keepdims=True)
+            scores = qmat @ tmat.T
+            row_of = pd.Index(qids)
+            if len(excluded):
+                r = row_of.get_indexer(excluded["qid"].to_numpy(dtype=np.int64))
+                t = excluded["tid"].to_numpy(dtype=np.int64)
+                c = np.searchsorted(tids, t)
+                c_ok = np.minimum(c, len(tids) - 1)
+                hit = (r >= 0) & (c < len(tids)) & (tids[c_ok] == t)
+                scores[r[hit], c_ok[hit]] = -np.inf
+            if exclude_self:
+                c = np.searchsorted(tids, qids)
+                c_ok = np.minimum(c, len(tids) - 1)
+                hit = (c < len(tids)) & (tids[c_ok] == qids)
+                scores[np.nonzero(hit)[0], c_ok[hit]] = -np.inf
+            if use_groups:
+                mask = np.zeros(scores.shape, dtype=bool)
                 r = row_of.get_indexer(allowed["qid"].to_numpy(dtype=np.int64))
                 g = allowed["grp"].to_numpy(dtype=np.int64)
                 ok = r >= 0
                 frame = pd.DataFrame({"r": r[ok], "g": g[ok]})
                 for row, groups in frame.groupby("r")["g"]:
                     mask[row] = np.isin(target_groups, groups.to_numpy())
-            scores[~mask] = -np.inf
-
-        rows, cols, vals = _top_k_rows(scores, k)
-        result = pd.DataFrame({"qid": qids[rows], "tid": tids[cols], "score": vals})
-        if final:
-            starts = np.searchsorted(rows, rows, side="left")
-            result["position"] = (np.arange(len(rows)) - starts + 1).astype(np.int64)
-        else:
-            result["position"] = np.zeros(len(rows), dtype=np.int64)
-        return result
+                scores[~mask] = -np.inf
+            rows, cols, vals = _top_k_rows(scores, k)
+            piece = pd.DataFrame({"qid": qids[rows], "tid": tids[cols], "score": vals})
+            if final:
+                starts = np.searchsorted(rows, rows, side="left")
+                piece["position"] = (np.arange(len(rows)) - starts + 1).astype(np.int64)
+            else:
+                piece["position"] = np.zeros(len(rows), dtype=np.int64)
+            pieces.append(piece)
+        return pd.concat(pieces, ignore_index=True)
 
     return run
 
@@ -116,7 +121,8 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
                  query_col: str = "user_id", target_col: str = "movie_id",
                  exclude: DataFrame | None = None, allowed: DataFrame | None = None,
                  cosine: bool = False, exclude_self: bool = False,
-                 query_block_rows: int = 2048, target_block_rows: int = 4096) -> DataFrame:
+                 query_block_rows: int = 4096, target_block_rows: int = 16384, chunk_rows: int = 512,
+                 min_groups: int | None = None) -> DataFrame:
     """Best ``k`` targets per query by dot product (or cosine), ties by target id.
 
     queries: ``(id, features)``; targets: ``(id, features)`` plus ``grp bigint``
@@ -126,19 +132,35 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
     score)`` with positions from 1.
 
     Two counts size the blocks (one scan each of the id columns); no data is
-    collected to the driver.
+    collected to the driver. Blocks hold at most ``query_block_rows`` queries
+    and ``target_block_rows`` targets; queries are split further so that
+    there are at least ``min_groups`` groups (twice the default parallelism
+    unless given) while a block keeps a few dozen queries. Inside a group,
+    queries are scored ``chunk_rows`` at a time, so a task holds at most
+    ``chunk_rows x target_block_rows`` scores.
     """
     spark = queries.sparkSession
     schema = f"{query_col} bigint, position int, {target_col} bigint, score double"
-    n_targets = targets.count()
+    stats = targets.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank"),
+                        F.min(F.size("features")).alias("min_rank")).first()
+    n_targets, rank = stats["n"], stats["rank"]
+    if n_targets and stats["min_rank"] != rank:
+        raise ValueError("target vectors differ in length")
     n_queries = queries.count()
     if k <= 0 or n_targets == 0 or n_queries == 0:
         return spark.createDataFrame([], schema)
     t_blocks = max(1, math.ceil(n_targets / target_block_rows))
-    q_blocks = max(1, math.ceil(n_queries / query_block_rows))
+    groups_wanted = min_groups or 2 * spark.sparkContext.defaultParallelism
+    q_blocks = max(1, math.ceil(n_queries / query_block_rows),
+                   min(math.ceil(groups_wanted / t_blocks), math.ceil(n_queries / 32)))
     use_groups = allowed is not None
 
-    tgt = targets.select(F.col("id").cast("bigint").alias("tid"), F.col("features").cast("array<double>"),
+    def flat(features: str | None):
+        if features is None:
+            return [F.lit(None).cast("double").alias(f"f{i}") for i in range(rank)]
+        return [F.get(F.col(features), i).cast("double").alias(f"f{i}") for i in range(rank)]
+
+    tgt = targets.select(F.col("id").cast("bigint").alias("tid"), *flat("features"),
                          (F.col("grp").cast("bigint") if use_groups else F.lit(None).cast("bigint")).alias("grp"))
     tgt = (tgt.withColumn("tb", _block_of("tid", t_blocks))
            .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
@@ -147,8 +169,7 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
         return df.select(
             F.lit(kind).alias("kind"),
             F.col("qid"),
-            (F.col("features").cast("array<double>") if with_features
-             else F.lit(None).cast("array<double>")).alias("features"),
+            *flat("features" if with_features else None),
             (F.col("tid") if with_tid else F.lit(None).cast("bigint")).alias("tid"),
             (F.col("grp") if with_grp else F.lit(None).cast("bigint")).alias("grp"))
 
@@ -168,7 +189,7 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
     left = left.withColumn("qb", _block_of("qid", q_blocks))
 
     final = t_blocks == 1
-    fn = _make_block_function(k, cosine, exclude_self, use_groups, final)
+    fn = _make_block_function(k, cosine, exclude_self, use_groups, final, chunk_rows, rank)
     out_schema = "qid bigint, tid bigint, score double, position bigint"
     per_block = (left.groupBy("qb", "tb").cogroup(tgt.groupBy("qb", "tb"))
                  .applyInPandas(fn, schema=out_schema))
