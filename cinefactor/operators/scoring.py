@@ -5,10 +5,9 @@ A score is the dot product of the two vectors in double; a pair missing
 either vector has no score and is dropped from error measures (it cannot be
 scored, which is not the same as scoring zero).
 
-Rated rows are scored through their *distinct* (user, movie) pairs and joined
-back on both keys: each rating row then counts once, however often its pair
-repeats, and the join on the pair key spreads a hot user across tasks instead
-of sending all of that user's rows to one.
+Rated rows are scored by joining each row to its two vectors: each rating
+row then counts once, however often its pair repeats. Distinct pairs are
+scored with :func:`predict_pairs`.
 """
 
 from __future__ import annotations
@@ -43,10 +42,20 @@ def predict_pairs(user_vectors: DataFrame, movie_vectors: DataFrame, pairs: Data
 
 def score_rows(ratings: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
                rank: int = DEFAULT_RANK, how: str = "inner") -> DataFrame:
-    """Attach the model's score to every rating row (``how='left'`` keeps unscored rows with a null score)."""
-    pairs = ratings.select("user_id", "movie_id").distinct()
-    scored = predict_pairs(user_vectors, movie_vectors, pairs, rank)
-    return ratings.join(scored, ["user_id", "movie_id"], how)
+    """Attach the model's score to every rating row (``how='left'`` keeps unscored rows with a null score).
+
+    Vector tables hold one row per id, so each rating row stays one row. The
+    movie side is joined first: it is sized by the catalog, and adaptive
+    execution broadcasts it once it has measured it. The user side is a
+    shuffle join whose skewed partitions (a user with a large share of all
+    rows) adaptive execution splits across tasks.
+    """
+    joined = (ratings.join(_movie_side(movie_vectors), "movie_id", how)
+              .join(_user_side(user_vectors), "user_id", how))
+    score = dot("uf", "mf", rank)
+    if how == "inner":
+        joined = joined.where(score.isNotNull())
+    return joined.withColumn("score", score).drop("uf", "mf")
 
 
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
