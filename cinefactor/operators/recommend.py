@@ -326,3 +326,23 @@ SELECT (SELECT count(DISTINCT user_id) FROM l) AS n_users,
        (SELECT count(*) FROM pm) / (SELECT count(DISTINCT movie_id) FROM movies) AS coverage,
        (SELECT movie_id FROM pm ORDER BY n DESC, movie_id LIMIT 1) AS top_movie,
        (SELECT max(n) FROM pm) AS top_movie_lists"""
+
+
+def recommend_cold_users(ratings: DataFrame, catalog: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
+                         users: DataFrame, k: int = SHOWN, reg_param: float = 0.1, rank: int = 8) -> DataFrame:
+    """Lists for users who have ratings but no stored vector.
+
+    A vector is folded in from all of the user's ratings with the movie
+    factors held fixed ((sum y y^T + lambda n I) x = sum r y), then the user's
+    unrated catalog movies are ranked as for any other user. Users with no
+    rating of a factored movie get no rows.
+    """
+    from cinefactor.operators.training import fold_in
+    cold = (users.select("user_id").distinct()
+            .join(user_vectors.select(F.col("id").alias("user_id")), "user_id", "left_anti"))
+    history = ratings.join(cold, "user_id", "left_semi")
+    vectors = fold_in(history, movie_vectors, "user_id", "movie_id", reg_param, rank) \
+        .select(F.col("user_id").alias("id"), "features")
+    targets = catalog_targets(catalog, movie_vectors)
+    pairs = _relevant_pairs(rated_pairs(history), None, targets)
+    return with_titles(top_k_by_dot(vectors, targets, k, exclude=pairs), catalog)

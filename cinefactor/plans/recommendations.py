@@ -156,3 +156,10 @@ def co_rated_movie_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 pairs of catalog movies with the most raters in common."""
     from cinefactor.operators.similarity import co_rated_movie_pairs as pairs
     return pairs(t.ratings(spark, base_dir), t.movies(spark, base_dir), n=100)
+
+
+def recommend_cold_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 20 unrated movies, with titles, for requesting users who have ratings but no stored vector."""
+    ratings, catalog, uv, mv = _inputs(spark, base_dir)
+    users = requesting_users(t.rec_requests(spark, base_dir))
+    return rec.recommend_cold_users(ratings, catalog, uv, mv, users, k=rec.SHOWN)
