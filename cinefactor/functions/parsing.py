@@ -23,8 +23,9 @@ INTEGER_PATTERN = r"\A-?[0-9]+\z"
 DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, SEPARATOR, -1)
+def _fields(line: Column, sep: str = SEPARATOR) -> Column:
+    # Java regex quoting, so any separator is taken literally.
+    return F.split(line, "\\Q" + sep + "\\E", -1)
 
 
 def _int32(field: Column) -> Column:
@@ -40,14 +41,14 @@ def _decimal(field: Column) -> Column:
     return F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
 
 
-def rating_line_columns(line: str | Column = "line") -> dict[str, Column]:
+def rating_line_columns(line: str | Column = "line", sep: str = SEPARATOR) -> dict[str, Column]:
     """Columns parsed from ``user::movie::rating::ts`` and the first failing check.
 
     ``reason`` is null for a well-formed line; the value columns are null for a
     malformed one.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parts = _fields(line)
+    parts = _fields(line, sep)
     user = _int32(F.get(parts, 0))
     movie = _int32(F.get(parts, 1))
     rating = _decimal(F.get(parts, 2))
@@ -68,10 +69,10 @@ def rating_line_columns(line: str | Column = "line") -> dict[str, Column]:
     }
 
 
-def catalog_line_columns(line: str | Column = "line") -> dict[str, Column]:
+def catalog_line_columns(line: str | Column = "line", sep: str = SEPARATOR) -> dict[str, Column]:
     """Columns parsed from ``id::title::genres`` and the first failing check."""
     line = F.col(line) if isinstance(line, str) else line
-    parts = _fields(line)
+    parts = _fields(line, sep)
     movie = _int32(F.get(parts, 0))
     genres = F.get(parts, 2)
     reason = (F.when(line == "", F.lit("blank line"))

@@ -19,14 +19,14 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 CATALOG_COLUMNS = ["movie_id", "title", "genres"]
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     """Lines with their parsed fields and ``reason`` (null when well-formed)."""
-    cols = rating_line_columns("line")
+    cols = rating_line_columns("line", sep)
     return lines.select("*", *[c.alias(name) for name, c in cols.items()])
 
 
-def parse_catalog_lines(lines: DataFrame) -> DataFrame:
-    cols = catalog_line_columns("line")
+def parse_catalog_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
+    cols = catalog_line_columns("line", sep)
     return lines.select("*", *[c.alias(name) for name, c in cols.items()])
 
 
@@ -53,19 +53,19 @@ def _where(lines: DataFrame) -> F.Column:
     return F.to_json(F.struct("line"))
 
 
-def read_ratings_strict(lines: DataFrame) -> DataFrame:
+def read_ratings_strict(lines: DataFrame, sep: str = "::") -> DataFrame:
     """Typed ratings, one row per line; any malformed line fails the job, naming it.
 
     The check is a filter, so it runs on every line even when a later
     projection drops the columns it reads.
     """
-    parsed = parse_rating_lines(lines)
+    parsed = parse_rating_lines(lines, sep)
     return parsed.where(fail_on_reason(F.col("reason"), _where(parsed))).select(*RATING_COLUMNS)
 
 
-def read_movies_strict(lines: DataFrame) -> DataFrame:
+def read_movies_strict(lines: DataFrame, sep: str = "::") -> DataFrame:
     """One catalog row per id (greatest (title, genres)); any malformed line fails the job, naming it."""
-    parsed = parse_catalog_lines(lines)
+    parsed = parse_catalog_lines(lines, sep)
     checked = parsed.where(fail_on_reason(F.col("reason"), _where(parsed)))
     best = F.max(F.struct("title", "genres")).alias("best")
     return (checked.groupBy("movie_id").agg(best)

@@ -44,3 +44,22 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     lines = F.split(F.regexp_replace(text, r"\n\z", ""), r"\n", -1)
     return (raw.select(F.col("path").alias("file_name"), F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+
+
+def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
+    """Typed ratings ``(user_id, movie_id, rating, ts)`` from ``user::movie::rating::ts`` text files.
+
+    Strict: any malformed line fails the job and names the line.
+    """
+    from cinefactor.operators.ingest import read_ratings_strict
+    return read_ratings_strict(read_text_lines(spark, path), sep)
+
+
+def read_movies(spark: SparkSession, path: str, sep: str = "::", encoding: str = "UTF-8") -> DataFrame:
+    """The catalog ``(movie_id, title, genres)`` from ``id::title::genres`` text files, one row per id.
+
+    Strict: any malformed line fails the job and names the line. An id given
+    twice keeps its greatest (title, genres).
+    """
+    from cinefactor.operators.ingest import read_movies_strict
+    return read_movies_strict(read_text_lines(spark, path, encoding), sep)

@@ -84,9 +84,16 @@ def _ingest_batch(out_dir: str):
             rows = parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct() \
                 .withColumn("day", utc_date("ts"))
             prior = read_batches(spark, ratings_root, INGESTED_SCHEMA, before=batch_id)
-            fresh = rows.join(prior.select(*RATING_COLUMNS), RATING_COLUMNS, "left_anti")
-            seen_pairs = prior.select("user_id", "movie_id").distinct().withColumn("seen_pair", F.lit(True))
-            seen_days = prior.select("user_id", "day").distinct().withColumn("seen_day", F.lit(True))
+            # The history is probed with the batch's keys (the small side), so it is scanned but not
+            # shuffled; only its matches meet the batch rows.
+            seen_rows = prior.select(*RATING_COLUMNS).join(rows.select(*RATING_COLUMNS), RATING_COLUMNS, "left_semi")
+            fresh = rows.join(seen_rows, RATING_COLUMNS, "left_anti")
+            seen_pairs = (prior.select("user_id", "movie_id")
+                          .join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
+                          .distinct().withColumn("seen_pair", F.lit(True)))
+            seen_days = (prior.select("user_id", "day")
+                         .join(fresh.select("user_id", "day"), ["user_id", "day"], "left_semi")
+                         .distinct().withColumn("seen_day", F.lit(True)))
             flagged = (fresh.join(seen_pairs, ["user_id", "movie_id"], "left")
                        .join(seen_days, ["user_id", "day"], "left")
                        .withColumn("new_pair", F.col("seen_pair").isNull() & _first_in_batch(fresh, ["user_id", "movie_id"]))

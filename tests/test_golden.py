@@ -145,3 +145,19 @@ def test_latin1_catalog_is_decoded(spark, scratch):
     lines = read_text_lines(spark, path, encoding="ISO-8859-1")
     movie = read_movies_strict(lines).first()
     assert movie["title"] == "Café (1999)"
+
+
+def test_text_file_readers_and_custom_separator(spark, scratch):
+    import os
+    from cinefactor.sources.files import read_movies, read_ratings
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ratings.dat"), "w") as f:
+        f.write("\n".join(RATING_LINES) + "\n")
+    assert read_ratings(spark, folder).count() == 11
+    with open(os.path.join(folder, "movies.txt"), "w") as f:
+        f.write("5|A (1999)|Drama\n6|B (2000)|Comedy\n")
+    with pytest.raises(Exception, match="malformed line"):
+        read_movies(spark, os.path.join(folder, "movies.txt")).count()
+    assert sorted(map(tuple, read_movies(spark, os.path.join(folder, "movies.txt"), sep="|").collect())) == \
+        [(5, "A (1999)", "Drama"), (6, "B (2000)", "Comedy")]
