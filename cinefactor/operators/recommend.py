@@ -346,3 +346,32 @@ def recommend_cold_users(ratings: DataFrame, catalog: DataFrame, user_vectors: D
     targets = catalog_targets(catalog, movie_vectors)
     pairs = _relevant_pairs(rated_pairs(history), None, targets)
     return with_titles(top_k_by_dot(vectors, targets, k, exclude=pairs), catalog)
+
+
+def request_coverage_report(requests: DataFrame, ratings: DataFrame, user_vectors: DataFrame) -> DataFrame:
+    """How many requests can be served, and why not: per status, requests and distinct users.
+
+    Status of a request, first match wins: 'zero_k' (k = 0), 'no_vector' (no
+    user vector), 'no_history' (no rating at all), else 'served'. History is
+    looked up only for the requesting users, via a semi-join.
+    """
+    asked = requests.select("user_id").distinct()
+    with_vector = user_vectors.select(F.col("id").alias("user_id"), F.lit(True).alias("has_vector"))
+    with_history = (ratings.select("user_id").join(asked, "user_id", "left_semi").distinct()
+                    .withColumn("has_history", F.lit(True)))
+    status = (F.when(F.col("k") == 0, F.lit("zero_k"))
+              .when(F.col("has_vector").isNull(), F.lit("no_vector"))
+              .when(F.col("has_history").isNull(), F.lit("no_history"))
+              .otherwise(F.lit("served")))
+    return (requests.join(with_vector, "user_id", "left").join(with_history, "user_id", "left")
+            .groupBy(status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.countDistinct("user_id").alias("n_users")))
+
+
+REQUEST_COVERAGE_REPORT_SQL = """
+SELECT CASE WHEN q.k = 0 THEN 'zero_k'
+            WHEN q.user_id NOT IN (SELECT id FROM user_vectors) THEN 'no_vector'
+            WHEN q.user_id NOT IN (SELECT user_id FROM movie_ratings) THEN 'no_history'
+            ELSE 'served' END AS status,
+       count(*) AS n_requests, count(DISTINCT q.user_id) AS n_users
+FROM rec_requests q GROUP BY 1"""

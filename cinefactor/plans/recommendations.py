@@ -163,3 +163,9 @@ def recommend_cold_users(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings, catalog, uv, mv = _inputs(spark, base_dir)
     users = requesting_users(t.rec_requests(spark, base_dir))
     return rec.recommend_cold_users(ratings, catalog, uv, mv, users, k=rec.SHOWN)
+
+
+def request_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per status ('served', 'zero_k', 'no_vector', 'no_history') with distinct users."""
+    return rec.request_coverage_report(t.rec_requests(spark, base_dir), t.ratings(spark, base_dir),
+                                       t.user_vectors(spark, base_dir))
