@@ -375,3 +375,31 @@ SELECT CASE WHEN q.k = 0 THEN 'zero_k'
             ELSE 'served' END AS status,
        count(*) AS n_requests, count(DISTINCT q.user_id) AS n_users
 FROM rec_requests q GROUP BY 1"""
+
+APPROX_RECOMMEND_ALL_USERS_SQL = _lists_sql("(SELECT id AS user_id FROM user_vectors)", 10)
+
+_TEST_LISTS = f"""(
+  SELECT user_id, position, movie_id FROM ({_lists_sql(
+      "(SELECT DISTINCT user_id FROM movie_ratings WHERE CAST(ts % 10 AS INTEGER) >= 8)", 10,
+      exclude="(SELECT user_id, movie_id FROM movie_ratings WHERE CAST(ts % 10 AS INTEGER) < 6)")}))"""
+
+_RELEVANT = """(SELECT DISTINCT user_id, movie_id FROM movie_ratings
+               WHERE CAST(ts % 10 AS INTEGER) >= 8 AND rating >= 4
+                 AND movie_id IN (SELECT movie_id FROM movies))"""
+
+_PER_USER_QUALITY = f"""(
+  SELECT r.user_id, count(*) AS n_relevant,
+         count(l.movie_id) AS n_hits,
+         coalesce(sum(1.0 / log2(l.position + 1)), 0) AS dcg
+  FROM {_RELEVANT} r LEFT JOIN {_TEST_LISTS} l ON l.user_id = r.user_id AND l.movie_id = r.movie_id
+  WHERE r.user_id IN (SELECT user_id FROM {_TEST_LISTS})
+  GROUP BY r.user_id)"""
+
+PRECISION_AT_10_SQL = f"""
+SELECT count(*) AS n_users, avg(n_hits / 10.0) AS mean_precision, avg(n_hits / n_relevant) AS mean_recall
+FROM {_PER_USER_QUALITY}"""
+
+NDCG_AT_10_SQL = f"""
+WITH ideal AS (SELECT p AS k, sum(1.0 / log2(p + 1)) OVER (ORDER BY p) AS idcg FROM range(1, 11) t(p))
+SELECT count(*) AS n_users, avg(q.dcg / ideal.idcg) AS mean_ndcg
+FROM {_PER_USER_QUALITY} q JOIN ideal ON ideal.k = least(10, q.n_relevant)"""

@@ -208,3 +208,10 @@ SELECT names.split, any_value(mu.mu) AS mu,
        sqrt(avg((s.rating - mu.mu) * (s.rating - mu.mu))) AS rmse, count(s.split) AS n_rows
 FROM (VALUES ('validation'), ('test')) names(split) CROSS JOIN mu LEFT JOIN s ON s.split = names.split
 GROUP BY names.split"""
+
+RMSE_BY_GENRE_SQL = f"""
+WITH s AS ({_SCORED_ROWS_SQL}),
+catalog AS (SELECT movie_id, max_by(genres, (title, genres)) AS genres FROM movies GROUP BY movie_id),
+g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM catalog)
+SELECT g.genre, sqrt(avg((s.rating - s.score) * (s.rating - s.score))) AS rmse, count(*) AS n_scored
+FROM s JOIN g USING (movie_id) WHERE s.split = 'test' AND s.score IS NOT NULL GROUP BY g.genre"""

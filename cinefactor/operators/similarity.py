@@ -122,3 +122,5 @@ p AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_common
 SELECT CAST(row_number() OVER (ORDER BY n_common DESC, movie_a, movie_b) AS INTEGER) AS position,
        movie_a, movie_b, n_common
 FROM p ORDER BY n_common DESC, movie_a, movie_b LIMIT 100"""
+
+APPROX_SIMILAR_MOVIES_SQL = SIMILAR_MOVIES_SQL
