@@ -131,8 +131,8 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
     targets whose ``grp`` it lists. Returns ``(query_col, position, target_col,
     score)`` with positions from 1.
 
-    Two counts size the blocks (one scan each of the id columns); no data is
-    collected to the driver. Blocks hold at most ``query_block_rows`` queries
+    One job counts both sides to size the blocks; no data is collected to
+    the driver. Blocks hold at most ``query_block_rows`` queries
     and ``target_block_rows`` targets; queries are split further so that
     there are at least ``min_groups`` groups (twice the default parallelism
     unless given) while a block keeps a few dozen queries. Inside a group,
@@ -141,12 +141,15 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
     """
     spark = queries.sparkSession
     schema = f"{query_col} bigint, position int, {target_col} bigint, score double"
-    stats = targets.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank"),
-                        F.min(F.size("features")).alias("min_rank")).first()
-    n_targets, rank = stats["n"], stats["rank"]
-    if n_targets and stats["min_rank"] != rank:
-        raise ValueError("target vectors differ in length")
-    n_queries = queries.count()
+    sizes = (targets.agg(F.lit("t").alias("side"), F.count(F.lit(1)).alias("n"),
+                         F.max(F.size("features")).alias("rank"), F.min(F.size("features")).alias("min_rank"))
+             .unionByName(queries.agg(F.lit("q").alias("side"), F.count(F.lit(1)).alias("n"),
+                                      F.max(F.size("features")).alias("rank"),
+                                      F.min(F.size("features")).alias("min_rank"))))
+    stats = {r["side"]: r for r in sizes.collect()}
+    n_targets, rank, n_queries = stats["t"]["n"], stats["t"]["rank"], stats["q"]["n"]
+    if n_targets and n_queries and not (stats["t"]["min_rank"] == rank == stats["q"]["rank"] == stats["q"]["min_rank"]):
+        raise ValueError("query and target vectors differ in length")
     if k <= 0 or n_targets == 0 or n_queries == 0:
         return spark.createDataFrame([], schema)
     t_blocks = max(1, math.ceil(n_targets / target_block_rows))

@@ -54,7 +54,7 @@ def test_quantiles_are_ratings_near_the_right_rank(spark, base):
             assert ranks and min(abs(rk - target) for rk in ranks) <= slack
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_heavy_hitters(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     got = {r["movie_id"]: r["approx_ratings"] for r in reports.approx_heavy_hitter_movies(spark, base).collect()}
