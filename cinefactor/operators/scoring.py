@@ -215,3 +215,22 @@ catalog AS (SELECT movie_id, max_by(genres, (title, genres)) AS genres FROM movi
 g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM catalog)
 SELECT g.genre, sqrt(avg((s.rating - s.score) * (s.rating - s.score))) AS rmse, count(*) AS n_scored
 FROM s JOIN g USING (movie_id) WHERE s.split = 'test' AND s.score IS NOT NULL GROUP BY g.genre"""
+
+
+def rmse_by_rating_value(ratings: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
+                         rank: int = DEFAULT_RANK) -> DataFrame:
+    """Test error of the stored model per actual rating value, with the mean score given to those rows.
+
+    Shows whether extreme or out-of-range ratings are fitted worse than the
+    middle of the scale.
+    """
+    test = score_rows(split_part(split_ratings(ratings), "test"), user_vectors, movie_vectors, rank)
+    return test.groupBy("rating").agg(rmse(F.col("rating") - F.col("score")).alias("rmse"),
+                                      F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("n_scored"))
+
+
+RMSE_BY_RATING_VALUE_SQL = f"""
+WITH s AS ({_SCORED_ROWS_SQL})
+SELECT rating, sqrt(avg((rating - score) * (rating - score))) AS rmse, avg(score) AS mean_score,
+       count(*) AS n_scored
+FROM s WHERE split = 'test' AND score IS NOT NULL GROUP BY rating"""

@@ -96,13 +96,31 @@ def co_rated_movie_pairs(ratings: DataFrame, catalog_ids: DataFrame, n: int = 10
         candidates = popularity.where(F.col("n_users") >= bound).select("movie_id")
         counts = pair_counts(user_movies.join(candidates, "movie_id", "left_semi"), candidates)
         top = counts.orderBy(F.col("n_common").desc(), F.col("movie_a"), F.col("movie_b")).limit(n).persist()
-        top.count()
+        found = top.count()
+        if found < n:
+            top = top.unionByName(_zero_pairs(ids, top, n - found)).persist()
     finally:
         user_movies.unpersist()
     order = Window.orderBy(F.col("n_common").desc(), F.col("movie_a"), F.col("movie_b"))
     return top.select(F.row_number().over(order).alias("position"), "movie_a", "movie_b", "n_common")
 
 
+def _zero_pairs(ids: DataFrame, nonzero: DataFrame, needed: int) -> DataFrame:
+    """The first ``needed`` catalog pairs by (movie_a, movie_b) with no user in common.
+
+    Only used when fewer pairs than asked for share a user. Fewer than
+    ``needed`` pairs are non-zero then, so the first ``needed`` zero pairs in
+    that order all lie among the ``2 * needed + 2`` smallest catalog ids: a
+    bounded set, paired with itself.
+    """
+    head = ids.orderBy("movie_id").limit(2 * needed + 2)
+    a, b = head.select(F.col("movie_id").alias("movie_a")), head.select(F.col("movie_id").alias("movie_b"))
+    pairs = a.join(b, F.col("movie_a") < F.col("movie_b"))
+    return (pairs.join(nonzero.select("movie_a", "movie_b"), ["movie_a", "movie_b"], "left_anti")
+            .orderBy("movie_a", "movie_b").limit(needed)
+            .select("movie_a", "movie_b", F.lit(0).cast("bigint").alias("n_common")))
+
+
 SIMILAR_MOVIES_SQL = """
 WITH v AS (SELECT id, features FROM movie_vectors WHERE list_dot_product(features, features) > 0),
 s AS (SELECT a.id AS movie_id, b.id AS similar_id,

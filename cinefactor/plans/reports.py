@@ -181,3 +181,9 @@ def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     from cinefactor.operators import approx
     return approx.approx_heavy_hitter_movies(t.ratings(spark, base_dir))
+
+
+def rmse_by_rating_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test error of the stored model per actual rating value."""
+    return scoring.rmse_by_rating_value(t.ratings(spark, base_dir), t.user_vectors(spark, base_dir),
+                                        t.movie_vectors(spark, base_dir))

@@ -33,3 +33,13 @@ def test_pair_counts_and_top_pairs(spark):
     top = co_rated_movie_pairs(df, catalog, n=15, seed_movies=8).orderBy("position").collect()
     assert [((r["movie_a"], r["movie_b"]), r["n_common"]) for r in top] == ranked
     assert [r["position"] for r in top] == list(range(1, 16))
+
+
+def test_few_co_rated_pairs_are_topped_up_with_zero_pairs(spark):
+    # Made-up history: only movies 3 and 5 share a user; the catalog has six movies.
+    df = spark.createDataFrame([(1, 3, 4.0, 1), (1, 5, 3.0, 2), (2, 6, 1.0, 3)],
+                               "user_id bigint, movie_id bigint, rating double, ts bigint")
+    catalog = spark.createDataFrame([(m,) for m in [1, 2, 3, 4, 5, 6]], "movie_id bigint")
+    got = [(r["position"], r["movie_a"], r["movie_b"], r["n_common"])
+           for r in co_rated_movie_pairs(df, catalog, n=4).orderBy("position").collect()]
+    assert got == [(1, 3, 5, 1), (2, 1, 2, 0), (3, 1, 3, 0), (4, 1, 4, 0)]
