@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinefactor.operators.catalog import dedupe_catalog, movie_genre_names
+from cinefactor.operators.catalog import movie_genre_names
 from cinefactor.operators.topk import top_k_by_dot
 
 DEFAULT_K = 50
@@ -237,8 +237,6 @@ def ndcg_at_k(quality: DataFrame) -> DataFrame:
     return quality.agg(F.count(F.lit(1)).alias("n_users"), F.avg("ndcg").alias("mean_ndcg"))
 
 
-__all__ = ["dedupe_catalog"]
-
 
 # DuckDB statements stating what the list queries return, over tables registered under their names.
 

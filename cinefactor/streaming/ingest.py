@@ -5,7 +5,7 @@ line)`` records; each micro-batch goes through ``foreachBatch``:
 
 - malformed lines are written to ``quarantine/batch_id=N``;
 - parsed ratings are deduplicated within the batch and against every earlier
-  batch, and the new ones are written to ``ratings/batch_id=N`` with two
+  batch, and the new ones are written to ``ratings/batch_id=N/day=D`` with two
   flags used by the running aggregates downstream: ``new_pair`` (first
   rating of this user for this movie) and ``new_day_user`` (first rating of
   this user on this UTC day).
@@ -42,10 +42,13 @@ def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
     return path_exists(spark, os.path.join(batch_folder(root, batch_id), "_SUCCESS"))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's output folder unless an earlier attempt already completed it."""
     if not batch_done(df.sparkSession, root, batch_id):
-        df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(batch_folder(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
@@ -81,17 +84,21 @@ def _ingest_batch(out_dir: str):
         try:
             write_batch(parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
                         quarantine_root, batch_id)
-            rows = parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct() \
-                .withColumn("day", utc_date("ts"))
+            rows = (parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct()
+                    .withColumn("day", utc_date("ts")).persist())
             prior = read_batches(spark, ratings_root, INGESTED_SCHEMA, before=batch_id)
-            # The history is probed with the batch's keys (the small side), so it is scanned but not
-            # shuffled; only its matches meet the batch rows.
-            seen_rows = prior.select(*RATING_COLUMNS).join(rows.select(*RATING_COLUMNS), RATING_COLUMNS, "left_semi")
+            # Earlier batches are partitioned by day, so the exact-copy and same-day checks read only
+            # the days this batch touches; every check probes the history with the batch's keys (the
+            # small side), so the history is scanned but never shuffled.
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            same_days = prior.where(F.col("day").isin(days)) if days else prior.limit(0)
+            seen_rows = same_days.select(*RATING_COLUMNS).join(rows.select(*RATING_COLUMNS), RATING_COLUMNS,
+                                                               "left_semi")
             fresh = rows.join(seen_rows, RATING_COLUMNS, "left_anti")
             seen_pairs = (prior.select("user_id", "movie_id")
                           .join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
                           .distinct().withColumn("seen_pair", F.lit(True)))
-            seen_days = (prior.select("user_id", "day")
+            seen_days = (same_days.select("user_id", "day")
                          .join(fresh.select("user_id", "day"), ["user_id", "day"], "left_semi")
                          .distinct().withColumn("seen_day", F.lit(True)))
             flagged = (fresh.join(seen_pairs, ["user_id", "movie_id"], "left")
@@ -99,7 +106,8 @@ def _ingest_batch(out_dir: str):
                        .withColumn("new_pair", F.col("seen_pair").isNull() & _first_in_batch(fresh, ["user_id", "movie_id"]))
                        .withColumn("new_day_user", F.col("seen_day").isNull() & _first_in_batch(fresh, ["user_id", "day"]))
                        .select("user_id", "movie_id", "rating", "ts", "day", "new_pair", "new_day_user"))
-            write_batch(flagged, ratings_root, batch_id)
+            write_batch(flagged, ratings_root, batch_id, partition_by="day")
+            rows.unpersist()
         finally:
             parsed.unpersist()
 
