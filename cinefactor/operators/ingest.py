@@ -127,22 +127,39 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
     Files already listed in ``processed_path`` are skipped; new rows are
     anti-joined with what the table already holds before appending, so a
     rerun, or a restart after a crash between the append and the bookkeeping,
-    adds nothing twice. Returns the table as it stands afterwards.
+    adds nothing twice. The table is partitioned by the UTC day of ``ts``, so
+    that check reads only the days the new rows fall on. Returns the table
+    as it stands afterwards.
     """
     if path_exists(spark, processed_path):
         done = spark.read.parquet(processed_path)
         lines = lines.join(done, "file_name", "left_anti")
     lines = lines.persist()
     try:
-        quarantine_rating_lines(lines).write.mode("append").parquet(quarantine_path)
-        fresh = distinct_new_ratings(lines)
+        bad = quarantine_rating_lines(lines)
+        if path_exists(spark, quarantine_path):
+            logged = spark.read.parquet(quarantine_path).select("file_name", "line_no")
+            bad = bad.join(logged.join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi"),
+                           ["file_name", "line_no"], "left_anti")
+        bad.write.mode("append").parquet(quarantine_path)
+        fresh = distinct_new_ratings(lines).withColumn("day", utc_date("ts")).persist()
         if path_exists(spark, table_path):
-            fresh = fresh.join(spark.read.parquet(table_path), RATING_COLUMNS, "left_anti")
-        fresh.write.mode("append").parquet(table_path)
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            held = (spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path)
+                    .where(F.col("day").isin(days)).select(*RATING_COLUMNS))
+            seen = held.join(fresh.select(*RATING_COLUMNS), RATING_COLUMNS, "left_semi")
+            to_add = fresh.join(seen, RATING_COLUMNS, "left_anti")
+        else:
+            to_add = fresh
+        to_add.write.mode("append").partitionBy("day").parquet(table_path)
+        fresh.unpersist()
         lines.select("file_name").distinct().write.mode("append").parquet(processed_path)
     finally:
         lines.unpersist()
-    return spark.read.parquet(table_path)
+    return spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path).select(*RATING_COLUMNS)
+
+
+INGESTED_TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, day date"
 
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:
