@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefactor.functions.columns import SECONDS_PER_DAY, utc_date
+from cinefactor.functions.columns import SECONDS_PER_DAY, utc_date, utc_month
 from cinefactor.functions.parsing import catalog_line_columns, fail_on_reason, rating_line_columns
 from cinefactor.sources.files import path_exists
 
@@ -127,9 +127,10 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
     Files already listed in ``processed_path`` are skipped; new rows are
     anti-joined with what the table already holds before appending, so a
     rerun, or a restart after a crash between the append and the bookkeeping,
-    adds nothing twice. The table is partitioned by the UTC day of ``ts``, so
-    that check reads only the days the new rows fall on. Returns the table
-    as it stands afterwards.
+    adds nothing twice. The table is partitioned by the UTC month of ``ts``
+    (months, not days: late rows reach years back, and day folders would
+    scatter them into tiny files), so that check reads only the months the
+    new rows fall in. Returns the table as it stands afterwards.
     """
     if path_exists(spark, processed_path):
         done = spark.read.parquet(processed_path)
@@ -142,16 +143,16 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
             bad = bad.join(logged.join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi"),
                            ["file_name", "line_no"], "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
-        fresh = distinct_new_ratings(lines).withColumn("day", utc_date("ts")).persist()
+        fresh = distinct_new_ratings(lines).withColumn("month", utc_month("ts")).persist()
         if path_exists(spark, table_path):
-            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            months = [r["month"] for r in fresh.select("month").distinct().collect()]
             held = (spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path)
-                    .where(F.col("day").isin(days)).select(*RATING_COLUMNS))
+                    .where(F.col("month").isin(months)).select(*RATING_COLUMNS))
             seen = held.join(fresh.select(*RATING_COLUMNS), RATING_COLUMNS, "left_semi")
             to_add = fresh.join(seen, RATING_COLUMNS, "left_anti")
         else:
             to_add = fresh
-        to_add.write.mode("append").partitionBy("day").parquet(table_path)
+        to_add.write.mode("append").partitionBy("month").parquet(table_path)
         fresh.unpersist()
         lines.select("file_name").distinct().write.mode("append").parquet(processed_path)
     finally:
@@ -159,7 +160,7 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
     return spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path).select(*RATING_COLUMNS)
 
 
-INGESTED_TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, day date"
+INGESTED_TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, month date"
 
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:

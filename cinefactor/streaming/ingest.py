@@ -5,7 +5,7 @@ line)`` records; each micro-batch goes through ``foreachBatch``:
 
 - malformed lines are written to ``quarantine/batch_id=N``;
 - parsed ratings are deduplicated within the batch and against every earlier
-  batch, and the new ones are written to ``ratings/batch_id=N/day=D`` with two
+  batch, and the new ones are written to ``ratings/batch_id=N/month=M`` with two
   flags used by the running aggregates downstream: ``new_pair`` (first
   rating of this user for this movie) and ``new_day_user`` (first rating of
   this user on this UTC day).
@@ -31,7 +31,7 @@ from cinefactor.sources.tables import schema_ddl
 
 LINES_SCHEMA = schema_ddl("rating_lines")
 INGESTED_SCHEMA = ("user_id bigint, movie_id bigint, rating double, ts bigint, day date, "
-                   "new_pair boolean, new_day_user boolean")
+                   "new_pair boolean, new_day_user boolean, month date")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -85,13 +85,13 @@ def _ingest_batch(out_dir: str):
             write_batch(parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
                         quarantine_root, batch_id)
             rows = (parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct()
-                    .withColumn("day", utc_date("ts")).persist())
+                    .withColumn("day", utc_date("ts")).withColumn("month", F.trunc("day", "month")).persist())
             prior = read_batches(spark, ratings_root, INGESTED_SCHEMA, before=batch_id)
-            # Earlier batches are partitioned by day, so the exact-copy and same-day checks read only
-            # the days this batch touches; every check probes the history with the batch's keys (the
+            # Earlier batches are partitioned by month, so the exact-copy and same-day checks read only
+            # the months this batch touches; every check probes the history with the batch's keys (the
             # small side), so the history is scanned but never shuffled.
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
-            same_days = prior.where(F.col("day").isin(days)) if days else prior.limit(0)
+            months = [r["month"] for r in rows.select("month").distinct().collect()]
+            same_days = prior.where(F.col("month").isin(months)) if months else prior.limit(0)
             seen_rows = same_days.select(*RATING_COLUMNS).join(rows.select(*RATING_COLUMNS), RATING_COLUMNS,
                                                                "left_semi")
             fresh = rows.join(seen_rows, RATING_COLUMNS, "left_anti")
@@ -105,8 +105,9 @@ def _ingest_batch(out_dir: str):
                        .join(seen_days, ["user_id", "day"], "left")
                        .withColumn("new_pair", F.col("seen_pair").isNull() & _first_in_batch(fresh, ["user_id", "movie_id"]))
                        .withColumn("new_day_user", F.col("seen_day").isNull() & _first_in_batch(fresh, ["user_id", "day"]))
-                       .select("user_id", "movie_id", "rating", "ts", "day", "new_pair", "new_day_user"))
-            write_batch(flagged, ratings_root, batch_id, partition_by="day")
+                       .select("user_id", "movie_id", "rating", "ts", "day", "new_pair", "new_day_user",
+                               F.trunc("day", "month").alias("month")))
+            write_batch(flagged, ratings_root, batch_id, partition_by="month")
             rows.unpersist()
         finally:
             parsed.unpersist()
