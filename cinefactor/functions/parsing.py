@@ -41,25 +41,35 @@ def _decimal(field: Column) -> Column:
     return F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
 
 
+def rating_line_pattern(sep: str = SEPARATOR) -> str:
+    """One anchored pattern for a whole well-formed rating line (extra fields after the fourth allowed)."""
+    q = "\\Q" + sep + "\\E"
+    return (r"(?s)\A-?[0-9]+" + q + r"-?[0-9]+" + q + r"-?[0-9]+(\.[0-9]+)?" + q + r"-?[0-9]+(" + q + r".*)?\z")
+
+
 def rating_line_columns(line: str | Column = "line", sep: str = SEPARATOR) -> dict[str, Column]:
     """Columns parsed from ``user::movie::rating::ts`` and the first failing check.
 
     ``reason`` is null for a well-formed line; the value columns are null for a
-    malformed one.
+    malformed one. A line is tested once against the whole-line pattern plus
+    the range checks; the field-by-field checks that name a reason run only
+    for lines that fail.
     """
     line = F.col(line) if isinstance(line, str) else line
     parts = _fields(line, sep)
-    user = _int32(F.get(parts, 0))
-    movie = _int32(F.get(parts, 1))
-    rating = _decimal(F.get(parts, 2))
-    ts = _int64(F.get(parts, 3))
-    reason = (F.when(line == "", F.lit("blank line"))
+    user_s, movie_s, rating_s, ts_s = (F.get(parts, i) for i in range(4))
+    user = user_s.try_cast("int").cast("bigint")
+    movie = movie_s.try_cast("int").cast("bigint")
+    rating = rating_s.try_cast("double")
+    ts = ts_s.try_cast("bigint")
+    ok = line.rlike(rating_line_pattern(sep)) & user.isNotNull() & movie.isNotNull() & ts.isNotNull()
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(line == "", F.lit("blank line"))
               .when(F.size(parts) < 4, F.lit("fewer than 4 fields"))
-              .when(user.isNull(), F.lit("user id not an integer within 32 bits"))
-              .when(movie.isNull(), F.lit("movie id not an integer within 32 bits"))
-              .when(rating.isNull(), F.lit("rating not a decimal number"))
-              .when(ts.isNull(), F.lit("timestamp not an integer within 64 bits")))
-    ok = reason.isNull()
+              .when(_int32(user_s).isNull(), F.lit("user id not an integer within 32 bits"))
+              .when(_int32(movie_s).isNull(), F.lit("movie id not an integer within 32 bits"))
+              .when(_decimal(rating_s).isNull(), F.lit("rating not a decimal number"))
+              .otherwise(F.lit("timestamp not an integer within 64 bits")))
     return {
         "user_id": F.when(ok, user),
         "movie_id": F.when(ok, movie),

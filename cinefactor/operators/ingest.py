@@ -19,6 +19,14 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 CATALOG_COLUMNS = ["movie_id", "title", "genres"]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least one partition per core when the scan gave fewer (a few large files)."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_rating_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     """Lines with their parsed fields and ``reason`` (null when well-formed)."""
     cols = rating_line_columns("line", sep)
@@ -135,7 +143,7 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
     if path_exists(spark, processed_path):
         done = spark.read.parquet(processed_path)
         lines = lines.join(done, "file_name", "left_anti")
-    lines = lines.persist()
+    lines = spread(lines).persist()
     try:
         bad = quarantine_rating_lines(lines)
         if path_exists(spark, quarantine_path):
