@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinefactor.functions.columns import utc_date
-from cinefactor.operators.ingest import RATING_COLUMNS, parse_rating_lines
+from cinefactor.operators.ingest import RATING_COLUMNS, parse_rating_lines, spread
 from cinefactor.sources.files import path_exists
 from cinefactor.sources.tables import schema_ddl
 
@@ -80,7 +80,7 @@ def _ingest_batch(out_dir: str):
         spark = batch.sparkSession
         if batch_done(spark, ratings_root, batch_id):
             return
-        parsed = parse_rating_lines(batch).persist()
+        parsed = parse_rating_lines(spread(batch)).persist()
         try:
             write_batch(parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
                         quarantine_root, batch_id)
