@@ -61,3 +61,26 @@ def test_ingest_and_running_aggregates_across_restarts(spark, scratch):
     latest = {(r["user_id"], r["movie_id"]): r["rating"] for r in
               upserts.current_ratings(spark, latest_dir, base).collect()}
     assert latest == {(1, 10): 5.0, (1, 11): 3.5, (2, 10): 5.0, (3, 12): 1.0, (9, 9): 1.0}
+
+
+def test_requests_are_answered_once_across_restarts(spark, scratch):
+    from cinefactor.streaming import serving
+    # Made-up catalog, model, history and request log.
+    catalog = spark.createDataFrame([(m, f"M{m}", "Drama") for m in (10, 20, 30)],
+                                    "movie_id bigint, title string, genres string")
+    mv = spark.createDataFrame([(10, [1.0, 0.0]), (20, [0.0, 1.0]), (30, [1.0, 1.0])],
+                               "id bigint, features array<float>")
+    uv = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 1.0])], "id bigint, features array<float>")
+    ratings = spark.createDataFrame([(1, 30, 4.0, 1)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    landing, out = os.path.join(scratch, "requests"), os.path.join(scratch, "serving")
+    schema = "request_id bigint, user_id bigint, k int, requested_at timestamp"
+    import datetime as dt
+    t0 = dt.datetime(2026, 11, 1)
+    waves = [[(1, 1, None, t0), (2, 2, 1, t0)], [(3, 1, 0, t0), (4, 9, 5, t0), (5, 2, None, t0)]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):
+            _run(serving.start_serving(spark, landing, out, ratings, catalog, uv, mv, available_now=True,
+                                       max_files_per_trigger=1))
+    got = sorted((r["request_id"], r["position"], r["movie_id"]) for r in serving.served_requests(spark, out).collect())
+    assert got == [(1, 1, 20), (1, 2, 10), (2, 1, 30), (5, 1, 30), (5, 2, 10), (5, 3, 20)]
