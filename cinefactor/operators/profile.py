@@ -9,7 +9,7 @@ keyed first by (group, value), which spreads a hot group across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefactor.functions.columns import SPLITS, utc_month
@@ -140,15 +140,10 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 20) -> Dat
     top = counts.orderBy(F.col("n_users").desc(), F.col("movie_id")).limit(n)
     return (top.join(catalog, "movie_id")
             .withColumn("position", F.row_number().over(
-                _global_order(F.col("n_users").desc(), F.col("movie_id"))))
+                Window.orderBy(F.col("n_users").desc(), F.col("movie_id"))))
             .select("position", "movie_id", "title", "n_users", "n_ratings"))
 
 
-def _global_order(*order):
-    # Only used on the few rows left after a limit.
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
-
 
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """The current rating of each (user, movie): greatest ts, then greatest rating; with the event count."""
@@ -184,7 +179,6 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, n: int = 10, min_users: int = 20) -> DataFrame:
     """Per genre name, the ``n`` movies with the highest mean current rating among those with enough raters."""
-    from pyspark.sql import Window
     catalog = dedupe_catalog(movies)
     current = latest_rating_per_pair(ratings)
     per_movie = (current.groupBy("movie_id")

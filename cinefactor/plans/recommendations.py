@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefactor.operators import recommend as rec
+from cinefactor.operators import similarity
 from cinefactor.operators.catalog import dedupe_catalog
 from cinefactor.operators.splits import requesting_users
 from cinefactor.session import work_dir
@@ -89,8 +90,7 @@ def recommend_for_user(spark: SparkSession, base_dir: str, user_id: int | None =
     ratings, catalog, uv, mv = _inputs(spark, base_dir)
     requests = t.rec_requests(spark, base_dir)
     if user_id is None:
-        first = requests.orderBy("request_id").select("user_id").limit(1)
-        users = first
+        users = requests.orderBy("request_id").select("user_id").limit(1)
     else:
         users = spark.createDataFrame([(int(user_id),)], "user_id bigint")
     recs = rec.recommend_top_k(ratings, catalog, uv, mv, users, k=rec.SHOWN)
@@ -143,8 +143,7 @@ def ndcg_at_10_on_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each movie with a non-zero vector, the 10 most similar movies by cosine."""
-    from cinefactor.operators.similarity import similar_movies as nearest
-    return nearest(t.movie_vectors(spark, base_dir), k=10)
+    return similarity.similar_movies(t.movie_vectors(spark, base_dir), k=10)
 
 
 def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,8 +153,7 @@ def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def co_rated_movie_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 pairs of catalog movies with the most raters in common."""
-    from cinefactor.operators.similarity import co_rated_movie_pairs as pairs
-    return pairs(t.ratings(spark, base_dir), t.movies(spark, base_dir), n=100)
+    return similarity.co_rated_movie_pairs(t.ratings(spark, base_dir), t.movies(spark, base_dir), n=100)
 
 
 def recommend_cold_users(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefactor.operators import catalog as cat
-from cinefactor.operators import profile, scoring, splits, tuning_log
+from cinefactor.operators import approx, profile, scoring, splits, tuning_log
+from cinefactor.session import work_dir
 from cinefactor.sources import tables as t
 
 
@@ -158,28 +159,23 @@ def compare_grid_settings(spark: SparkSession, base_dir: str) -> DataFrame:
 def materialise_splits(spark: SparkSession, base_dir: str, path: str | None = None,
                        overwrite: bool = False) -> DataFrame:
     """Write the history partitioned by split (failing if the path exists) and report each split."""
-    from cinefactor.session import work_dir
     return splits.materialise_splits(spark, t.ratings(spark, base_dir), path or work_dir(spark, "splits"),
                                      overwrite)
 
 
 def approx_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    from cinefactor.operators import approx
     return approx.approx_rating_stats(t.ratings(spark, base_dir))
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
-    from cinefactor.operators import approx
     return approx.approx_distinct_raters_per_movie(t.ratings(spark, base_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    from cinefactor.operators import approx
     return approx.approx_rating_quantiles(t.ratings(spark, base_dir))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    from cinefactor.operators import approx
     return approx.approx_heavy_hitter_movies(t.ratings(spark, base_dir))
 
 
