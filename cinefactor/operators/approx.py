@@ -36,7 +36,13 @@ def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("n_ratings"))
 
 
-def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile per movie; the rank error is at most n / ``accuracy``.
+
+    1000 keeps the error a tenth of a percent of each movie's ratings while
+    the per-movie summary stays a few thousand entries at most, however many
+    ratings the movie has.
+    """
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
     return (ratings.groupBy("movie_id").agg(q.alias("q"), F.count(F.lit(1)).alias("n_ratings"))
             .select("movie_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), "n_ratings"))
