@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefactor.llm import boilerplate, bpe, contamination, jaccard, quality
+from cinefactor.llm import boilerplate, bpe, contamination, jaccard, licenses, pii, quality, secrets, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,32 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the lines that their source repeats."""
     return boilerplate.drop_boilerplate(_table(spark, base_dir, "documents"), host_col="source")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    return vector_search.top_products(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find_personal_data(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(pii.spans_as_text(F.col("base")), 256).alias("base_sha256"),
+                        pii.spans_as_text(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in documents."""
+    return licenses.find_licenses(_table(spark, base_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strings in documents that are probably credentials."""
+    return secrets.find_secrets(_table(spark, base_dir, "documents"), path_col="source")
+
+
+def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as web archives and read back: size, digest and kind of each record."""
+    archive = warc.write_pages(_table(spark, base_dir, "pages"))
+    return warc.read_pages(spark, archive)
