@@ -152,8 +152,11 @@ def find_personal_data(texts: DataFrame, id_col: str = "doc_id", text_col: str =
     span = F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")
     more = places.where("not seed").join(patterns, "pattern").groupBy("row").agg(F.collect_set(span).alias("more"))
     rows = found.drop("mentions").join(stored(more, "found-by-context"), "row", "left")
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])]
-    return rows.select(F.col("id").alias(id_col), *counts, "base", F.array_sort(
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+    return rows.select(F.col("id").alias(id_col), *map(count, range(4)), "base", F.array_sort(
         F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).alias("spans"))
 
 
