@@ -16,6 +16,8 @@ SPLITS = ("train", "validation", "test")
 DEFAULT_BOUNDS = (6, 8)
 
 SECONDS_PER_DAY = 86400
+# Days from 1970-01-01 to the first day of year 1 and the last of year 9999.
+DATE_RANGE = (-719162, 2932896)
 
 
 def col(c: str | Column) -> Column:
@@ -41,15 +43,19 @@ def split_of_ts(ts: str | Column = "ts", modulus: int = 10, bounds: tuple[int, i
 def dot(u: str | Column, v: str | Column, rank: int = 8) -> Column:
     """Dot product of two factor arrays in double, summed in array order.
 
-    Unrolled into plain arithmetic so it compiles into the generated code of
-    the stage. An element that is missing makes the result null.
+    All elements count, whatever ``rank`` says: it is the length to expect, for
+    which the sum is unrolled into plain arithmetic that compiles into the
+    generated code of the stage. Arrays of different lengths, or with a missing
+    element, give null.
     """
     u, v = col(u), col(v)
     total = None
     for i in range(rank):
         term = F.get(u, i).cast("double") * F.get(v, i).cast("double")
         total = term if total is None else total + term
-    return total
+    products = F.zip_with(u, v, lambda x, y: x.cast("double") * y.cast("double"))
+    expected = (F.size(u) == rank) & (F.size(v) == rank)
+    return F.when(expected, total).otherwise(F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x))
 
 
 def squared_norm(v: str | Column, rank: int = 8) -> Column:
@@ -57,8 +63,12 @@ def squared_norm(v: str | Column, rank: int = 8) -> Column:
 
 
 def utc_date(ts: str | Column = "ts") -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(col(ts) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time zone.
+
+    Null for seconds outside the years 1 to 9999, which any 64-bit value may name.
+    """
+    day = F.floor(col(ts) / F.lit(SECONDS_PER_DAY))
+    return F.when(day.between(*DATE_RANGE), F.date_from_unix_date(day.cast("int")))
 
 
 def utc_month(ts: str | Column = "ts") -> Column:

@@ -127,6 +127,13 @@ def distinct_new_ratings(lines: DataFrame) -> DataFrame:
     return well_formed_ratings(lines).select(*RATING_COLUMNS).distinct()
 
 
+def in_months_of(rows: DataFrame) -> F.Column:
+    """Condition on ``month`` that holds for the months, or lack of one, that occur in ``rows``."""
+    months = [r["month"] for r in rows.select("month").distinct().collect()]
+    dated = F.coalesce(F.col("month").isin([m for m in months if m is not None]), F.lit(False))
+    return dated | F.col("month").isNull() if None in months else dated
+
+
 def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str,
                         processed_path: str) -> DataFrame:
     """Append the ratings of newly landed files to a table, quarantining bad lines.
@@ -137,7 +144,8 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
     adds nothing twice. The table is partitioned by the UTC month of ``ts``
     (months, not days: late rows reach years back, and day folders would
     scatter them into tiny files), so that check reads only the months the
-    new rows fall in. Returns the table as it stands afterwards.
+    new rows fall in. Rows whose ``ts`` is outside the calendar have no month
+    and a partition of their own. Returns the table as it stands afterwards.
     """
     if path_exists(spark, processed_path):
         done = spark.read.parquet(processed_path)
@@ -152,9 +160,8 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
         bad.write.mode("append").parquet(quarantine_path)
         fresh = distinct_new_ratings(lines).withColumn("month", utc_month("ts")).persist()
         if path_exists(spark, table_path):
-            months = [r["month"] for r in fresh.select("month").distinct().collect()]
             held = (spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path)
-                    .where(F.col("month").isin(months)).select(*RATING_COLUMNS))
+                    .where(in_months_of(fresh)).select(*RATING_COLUMNS))
             seen = held.join(fresh.select(*RATING_COLUMNS), RATING_COLUMNS, "left_semi")
             to_add = fresh.join(seen, RATING_COLUMNS, "left_anti")
         else:

@@ -147,10 +147,9 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 20) -> Dat
 
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """The current rating of each (user, movie): greatest ts, then greatest rating; with the event count."""
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
-    return (ratings.groupBy("user_id", "movie_id").agg(latest, _n().alias("n_events"))
-            .select("user_id", "movie_id", F.col("latest.rating").alias("rating"),
-                    F.col("latest.ts").alias("ts"), "n_events"))
+    per_time = ratings.groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"), _n().alias("n"))
+    return (per_time.groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"), F.sum("n").alias("n_events")))
 
 
 def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = ratings.groupBy("movie_id").agg(_n().alias("n"), F.sum("rating").alias("s"))
     sums = (per_movie.join(genres, "movie_id")
             .groupBy("genre").agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("sum_rating")))
-    raters = (ratings.select("user_id", "movie_id").distinct().join(genres, "movie_id")
+    raters = (ratings.select("user_id", "movie_id").join(genres, "movie_id")
               .groupBy("genre").agg(F.countDistinct("user_id").alias("n_users")))
     return (sums.join(raters, "genre")
             .select("genre", "n_ratings", "n_users", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating")))

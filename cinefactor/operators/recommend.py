@@ -18,6 +18,7 @@ from cinefactor.operators.catalog import movie_genre_names
 from cinefactor.operators.splits import split_part, split_ratings
 from cinefactor.operators.topk import top_k_by_dot
 from cinefactor.operators.training import fold_in
+from cinefactor.session import ensure_checkpoint_dir
 
 DEFAULT_K = 50
 SHOWN = 20
@@ -52,16 +53,19 @@ def recommend_top_k(ratings: DataFrame, catalog: DataFrame, user_vectors: DataFr
     targets = catalog_targets(catalog, movie_vectors)
     if exclude is None:
         exclude = ratings
-    pairs = _relevant_pairs(rated_pairs(exclude), queries if users is not None else None, targets)
+    pairs = _relevant_pairs(exclude, users, targets)
     return top_k_by_dot(queries, targets, k, exclude=pairs)
 
 
-def _relevant_pairs(pairs: DataFrame, queries: DataFrame | None, targets: DataFrame) -> DataFrame:
-    """Exclusion pairs that can matter: their movie is a target and, for a user subset, their user is asked for."""
-    pairs = pairs.join(targets.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-    if queries is not None:
-        pairs = pairs.join(queries.select(F.col("id").alias("query_id")), "query_id", "left_semi")
-    return pairs
+def _relevant_pairs(ratings: DataFrame, users: DataFrame | None, targets: DataFrame) -> DataFrame:
+    """Exclusion pairs that can matter: for a user subset, their user is asked for, and their movie is a target.
+
+    Users come first and duplicates last, so a few users' lists do not shuffle the history.
+    """
+    if users is not None:
+        ratings = ratings.join(users.select("user_id"), "user_id", "left_semi")
+    ratings = ratings.join(targets.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    return rated_pairs(ratings)
 
 
 def unseen_candidates(ratings: DataFrame, catalog: DataFrame, users: DataFrame,
@@ -158,7 +162,7 @@ def recommend_in_user_genres(ratings: DataFrame, catalog: DataFrame, user_vector
     allowed = (profile.join(ids, profile["genre"] == ids["genres"])
                .select(F.col("user_id").alias("query_id"), "grp"))
     queries = user_queries(user_vectors, users)
-    pairs = _relevant_pairs(rated_pairs(ratings), queries, targets)
+    pairs = _relevant_pairs(ratings, queries.select(F.col("id").alias("user_id")), targets)
     recs = top_k_by_dot(queries, targets, k, exclude=pairs, allowed=allowed)
     return with_titles(recs, catalog)
 
@@ -182,8 +186,11 @@ def recommendation_coverage(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """How much of the catalog a set of lists reaches and the movie in most lists.
 
     The two counts that come from other tables are scalars computed first, so
-    the report is one aggregate over the per-movie list counts.
+    the report is one aggregate over the per-movie list counts. The lists are
+    scored once and kept in the checkpoint folder.
     """
+    ensure_checkpoint_dir(lists.sparkSession)
+    lists = lists.select("user_id", "movie_id").checkpoint()
     n_users = lists.select("user_id").distinct().count()
     n_catalog = catalog.select("movie_id").distinct().count()
     per_movie = lists.groupBy("movie_id").agg(F.countDistinct("user_id").alias("n_lists"))
@@ -202,7 +209,7 @@ def ranking_quality_at_k(ratings: DataFrame, catalog: DataFrame, user_vectors: D
     """Per user with a relevant test movie: hits in the top ``k``, precision, recall and NDCG.
 
     Lists are scored for users with a vector and a test row, leaving out movies
-    the user rated in train; relevant movies are catalog movies rated at least
+    the user rated in train; a user with nothing left to list has no hits. Relevant movies are catalog movies rated at least
     ``relevant_rating`` in test.
     """
     split = split_ratings(ratings)
@@ -217,8 +224,8 @@ def ranking_quality_at_k(ratings: DataFrame, catalog: DataFrame, user_vectors: D
     hits = (lists.join(relevant, ["user_id", "movie_id"])
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_hits"),
                                     F.sum(1.0 / F.log2(F.col("position") + 1)).alias("dcg")))
-    listed_users = lists.select("user_id").distinct()
-    per_user = (n_rel.join(listed_users, "user_id", "left_semi").join(hits, "user_id", "left")
+    scored_users = user_vectors.select(F.col("id").alias("user_id"))
+    per_user = (n_rel.join(scored_users, "user_id", "left_semi").join(hits, "user_id", "left")
                 .select("user_id", "n_relevant", F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
                         F.coalesce("dcg", F.lit(0.0)).alias("dcg")))
     ideal = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(k), F.col("n_relevant"))), F.lit(0.0),
@@ -342,7 +349,7 @@ def recommend_cold_users(ratings: DataFrame, catalog: DataFrame, user_vectors: D
     vectors = fold_in(history, movie_vectors, "user_id", "movie_id", reg_param, rank) \
         .select(F.col("user_id").alias("id"), "features")
     targets = catalog_targets(catalog, movie_vectors)
-    pairs = _relevant_pairs(rated_pairs(history), None, targets)
+    pairs = _relevant_pairs(history, None, targets)
     return with_titles(top_k_by_dot(vectors, targets, k, exclude=pairs), catalog)
 
 
@@ -390,7 +397,7 @@ _PER_USER_QUALITY = f"""(
          count(l.movie_id) AS n_hits,
          coalesce(sum(1.0 / log2(l.position + 1)), 0) AS dcg
   FROM {_RELEVANT} r LEFT JOIN {_TEST_LISTS} l ON l.user_id = r.user_id AND l.movie_id = r.movie_id
-  WHERE r.user_id IN (SELECT user_id FROM {_TEST_LISTS})
+  WHERE r.user_id IN (SELECT id FROM user_vectors)
   GROUP BY r.user_id)"""
 
 PRECISION_AT_10_SQL = f"""

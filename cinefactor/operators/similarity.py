@@ -98,22 +98,22 @@ def co_rated_movie_pairs(ratings: DataFrame, catalog_ids: DataFrame, n: int = 10
         top = counts.orderBy(F.col("n_common").desc(), F.col("movie_a"), F.col("movie_b")).limit(n).persist()
         found = top.count()
         if found < n:
-            top = top.unionByName(_zero_pairs(ids, top, n - found)).persist()
+            top = top.unionByName(_zero_pairs(ids, top, found, n - found)).persist()
     finally:
         user_movies.unpersist()
     order = Window.orderBy(F.col("n_common").desc(), F.col("movie_a"), F.col("movie_b"))
     return top.select(F.row_number().over(order).alias("position"), "movie_a", "movie_b", "n_common")
 
 
-def _zero_pairs(ids: DataFrame, nonzero: DataFrame, needed: int) -> DataFrame:
+def _zero_pairs(ids: DataFrame, nonzero: DataFrame, found: int, needed: int) -> DataFrame:
     """The first ``needed`` catalog pairs by (movie_a, movie_b) with no user in common.
 
-    Only used when fewer pairs than asked for share a user. Fewer than
-    ``needed`` pairs are non-zero then, so the first ``needed`` zero pairs in
-    that order all lie among the ``2 * needed + 2`` smallest catalog ids: a
-    bounded set, paired with itself.
+    Only used when fewer pairs than asked for share a user, all ``found`` of
+    them listed in ``nonzero``. The smallest id makes ``found + needed`` pairs
+    with the next ids, and no more than ``found`` of these are non-zero, so the
+    first ``needed`` zero pairs lie among the ``found + needed + 1`` smallest ids.
     """
-    head = ids.orderBy("movie_id").limit(2 * needed + 2)
+    head = ids.orderBy("movie_id").limit(found + needed + 1)
     a, b = head.select(F.col("movie_id").alias("movie_a")), head.select(F.col("movie_id").alias("movie_b"))
     pairs = a.join(b, F.col("movie_a") < F.col("movie_b"))
     return (pairs.join(nonzero.select("movie_a", "movie_b"), ["movie_a", "movie_b"], "left_anti")

@@ -88,12 +88,11 @@ def unseen_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommend_for_user(spark: SparkSession, base_dir: str, user_id: int | None = None) -> DataFrame:
     """The 20 movies one user should see, with titles; by default the user of the earliest request."""
     ratings, catalog, uv, mv = _inputs(spark, base_dir)
-    requests = t.rec_requests(spark, base_dir)
     if user_id is None:
-        users = requests.orderBy("request_id").select("user_id").limit(1)
-    else:
-        users = spark.createDataFrame([(int(user_id),)], "user_id bigint")
-    recs = rec.recommend_top_k(ratings, catalog, uv, mv, users, k=rec.SHOWN)
+        first = t.rec_requests(spark, base_dir).orderBy("request_id").first()
+        user_id = first["user_id"] if first else None
+    one = F.lit(user_id).cast("bigint")
+    recs = rec.recommend_top_k(ratings.where(F.col("user_id") == one), catalog, uv.where(F.col("id") == one), mv, k=rec.SHOWN)
     return rec.with_titles(recs, catalog)
 
 

@@ -18,13 +18,12 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "cinefactor", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "cinefactor", shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session configured for the jobs in this package."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "cinefactor", shuffl
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -31,14 +31,15 @@ def ensure_absent(spark: SparkSession, path: str, overwrite: bool) -> None:
 def read_text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Lines of the text files under ``path`` as ``(file_name, line)``.
 
-    UTF-8 files go through the line-splitting text source, which splits big
-    files across tasks. Any other encoding (for example a Latin-1 catalog) is
-    read per file as bytes and decoded in Spark, which suits catalog-sized
-    files; those rows also carry ``line_no``.
+    Lines end at a line feed only; a carriage return stays part of its line.
+    Big files are split across tasks. UTF-16 and UTF-32 files, where a line feed
+    is more than one byte, are read whole instead; their rows also carry ``line_no``.
     """
-    if encoding.upper().replace("-", "") == "UTF8":
-        raw = spark.read.text(path)
-        return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    name = encoding.upper().replace("-", "")
+    if not name.startswith(("UTF16", "UTF32")):
+        raw = spark.read.option("lineSep", "\n").text(path)
+        line = F.col("value") if name == "UTF8" else F.decode(F.col("value").cast("binary"), encoding)
+        return raw.select(F.col("_metadata.file_path").alias("file_name"), line.alias("line"))
     raw = spark.read.format("binaryFile").load(path)
     text = F.decode(F.col("content"), encoding)
     lines = F.split(F.regexp_replace(text, r"\n\z", ""), r"\n", -1)

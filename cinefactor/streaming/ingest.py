@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinefactor.functions.columns import utc_date
-from cinefactor.operators.ingest import RATING_COLUMNS, parse_rating_lines, spread
+from cinefactor.operators.ingest import RATING_COLUMNS, in_months_of, parse_rating_lines, spread
 from cinefactor.sources.files import path_exists
 from cinefactor.sources.tables import schema_ddl
 
@@ -90,19 +90,21 @@ def _ingest_batch(out_dir: str):
             # Earlier batches are partitioned by month, so the exact-copy and same-day checks read only
             # the months this batch touches; every check probes the history with the batch's keys (the
             # small side), so the history is scanned but never shuffled.
-            months = [r["month"] for r in rows.select("month").distinct().collect()]
-            same_days = prior.where(F.col("month").isin(months)) if months else prior.limit(0)
+            # Times outside the calendar have no day; together they count as one.
+            day_no = F.coalesce(F.unix_date("day"), F.lit(-1 << 31)).alias("day_no")
+            same_days = prior.where(in_months_of(rows))
             seen_rows = same_days.select(*RATING_COLUMNS).join(rows.select(*RATING_COLUMNS), RATING_COLUMNS,
                                                                "left_semi")
             fresh = rows.join(seen_rows, RATING_COLUMNS, "left_anti")
             seen_pairs = (prior.select("user_id", "movie_id")
                           .join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
                           .distinct().withColumn("seen_pair", F.lit(True)))
-            seen_days = (same_days.select("user_id", "day")
-                         .join(fresh.select("user_id", "day"), ["user_id", "day"], "left_semi")
+            fresh = fresh.select("*", day_no)
+            seen_days = (same_days.select("user_id", day_no)
+                         .join(fresh.select("user_id", "day_no"), ["user_id", "day_no"], "left_semi")
                          .distinct().withColumn("seen_day", F.lit(True)))
             flagged = (fresh.join(seen_pairs, ["user_id", "movie_id"], "left")
-                       .join(seen_days, ["user_id", "day"], "left")
+                       .join(seen_days, ["user_id", "day_no"], "left")
                        .withColumn("new_pair", F.col("seen_pair").isNull() & _first_in_batch(fresh, ["user_id", "movie_id"]))
                        .withColumn("new_day_user", F.col("seen_day").isNull() & _first_in_batch(fresh, ["user_id", "day"]))
                        .select("user_id", "movie_id", "rating", "ts", "day", "new_pair", "new_day_user",
