@@ -2,10 +2,10 @@
 
 The shingles of a document are hashed into a sketch of segments; each segment
 holds the XOR of its shingles' hashes. Two sets that differ in d shingles differ
-in at most d segments, so with d + 1 segments at least one is equal. How large d
-may be depends on the sizes of the sets, hence a number of segments per size
-band, and joining documents on equal segments finds every pair at or above the
-threshold.
+in at most d segments, so with more than d segments at least one is equal. How
+large d may be depends on the sizes of the sets, hence a number of segments per
+size band, and joining documents on equal segments finds every pair at or above
+the threshold.
 
 Large groups of copies share segments among all their members. Pairs are
 therefore never listed: documents that share segments form families, a family is
@@ -17,6 +17,7 @@ returns only as many links as it needs to connect what is linked.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 from collections.abc import Iterator
@@ -27,63 +28,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefactor.llm.bitmap import Bitmap
 from cinefactor.llm.graph import connected_components
 from cinefactor.llm.storage import stored
 from cinefactor.llm.words import mix, shingle_sets, word_chunks
 
 BAND_RATIO = 1.5
+SPARE_SEGMENTS = 1.3
+STRONG = 2
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 16 << 20
 
 
-def most_differing(total: int, percent: int) -> int:
-    """Most shingles in which two sets of ``total`` shingles together may differ at this similarity."""
-    return total - 2 * -(-percent * total // (100 + percent))
-
-
 class Bands:
-    """Size bands and the number of sketch segments in each."""
+    """Size bands, and the segments in which sets of a band are compared.
+
+    Segments with fewer than ``STRONG`` shingles say little: texts with nothing
+    but a common phrase in common share them. There are enough segments that a
+    set has more strong ones than it may differ in, so these suffice. A set for
+    which that does not hold uses all its segments, the empty ones included.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
         self.lows = [1]
-        self.segments: list[int] = []
         self.borders: dict[int, np.ndarray] = {}
 
-    def _extend(self, size: int) -> None:
-        while self.lows[-1] <= size or len(self.segments) < len(self.lows) - 1:
-            if len(self.segments) == len(self.lows) - 1:
-                self.lows.append(max(self.lows[-1] + 1, math.ceil(self.lows[-1] * BAND_RATIO)))
-            top = self.lows[len(self.segments) + 1] - 1
-            total = top + 100 * top // self.percent
-            self.segments.append((100 - self.percent) * total // (100 + self.percent) + 1)
-
-    def of(self, size: int) -> list[tuple[int, int]]:
-        """Bands, with their segments, in which a set of this size meets smaller sets or sets of its own band."""
-        self._extend(size)
-        out = []
-        for band in range(len(self.segments) - 1, -1, -1):
-            if self.lows[band] > size:
-                continue
-            if 100 * (self.lows[band + 1] - 1) < self.percent * size:
-                break
-            out.append((band, self.segments[band]))
-        return out
+    def differing(self, size: float) -> float:
+        """Upper bound of the shingles in which a set of this size differs from one at least as large and similar enough."""
+        return (100 - self.percent) * (size + 100 * size / self.percent) / (100 + self.percent)
+
+    def of(self, size: int) -> list[int]:
+        """Bands in which a set of this size meets smaller sets, or sets of its own band."""
+        while self.lows[-1] <= size:
+            self.lows.append(max(self.lows[-1] + 1, math.ceil(self.lows[-1] * BAND_RATIO)))
+        own = bisect.bisect_right(self.lows, size) - 1
+        return [band for band in range(own + 1) if 100 * (self.lows[band + 1] - 1) >= self.percent * size]
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One key per segment of each band; equal keys mean an equal segment."""
+        """One key per segment to compare; equal keys mean an equal segment of the same band."""
         total = np.zeros(len(shingles) + 1, np.uint64)
         np.bitwise_xor.accumulate(shingles, out=total[1:])
-        out = []
-        for band, count in self.of(len(shingles)):
-            if count == 1:
+        out = [shingles[:0]]
+        for band in self.of(len(shingles)):
+            top = self.lows[band + 1] - 1
+            most = self.differing(min(len(shingles), top))
+            if most < 1:
                 continue
+            count = math.ceil(SPARE_SEGMENTS * (self.differing(top) + 1)) + 3
             if count not in self.borders:
                 self.borders[count] = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
             at = np.concatenate(([0], np.searchsorted(shingles, self.borders[count]), [len(shingles)]))
-            place = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-            out.append(mix((total[at[1:]] ^ total[at[:-1]]) + mix(place)))
-        return np.concatenate(out) if out else shingles[:0]
+            mean = len(shingles) / count
+            # Larger sets look at no fewer segments, so a similar pair has those of its smaller set in common.
+            looked_at = count if len(shingles) > top else min(count, math.ceil(1.05 * (most + 1) / (1 - math.exp(-mean) * (1 + mean))) + 3)
+            chosen = np.flatnonzero(np.diff(at[:looked_at + 1]) >= STRONG)
+            if len(chosen) <= most:
+                chosen = np.arange(count)
+            place = chosen.astype(np.uint64) + np.uint64(band << 40)
+            out.append(mix((total[at[chosen + 1]] ^ total[at[chosen]]) + mix(place)))
+        return np.concatenate(out)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -116,18 +120,33 @@ def _sketch(texts: DataFrame, k: int, percent: int) -> DataFrame:
         run, f"doc_id {kind}, text_key bigint, node bigint, n_shingles bigint, keys array<bigint>")
 
 
-def _sets(texts: DataFrame, k: int) -> DataFrame:
-    """``node, n, shingles`` of each text, the set as packed 64-bit hashes."""
+def _sets(texts: DataFrame, wanted: Bitmap, k: int) -> DataFrame:
+    """``node, n, shingles`` of the texts whose ``text_key`` is wanted, the set as packed 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_chunks(batch.column(0)):
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column(0).to_numpy())))
+            for words in word_chunks(batch.column(1)):
                 sets = list(shingle_sets(words, k))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
                     pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "n", "shingles"])
 
-    return texts.select("text").mapInArrow(run, "node bigint, n bigint, shingles binary")
+    return texts.select(F.xxhash64("text"), "text").mapInArrow(run, "node bigint, n bigint, shingles binary")
+
+
+def _keys_in(sketches: DataFrame, shared: Bitmap) -> DataFrame:
+    """``node, key`` of the segment keys that the filter lets pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1)
+            flat = keys.flatten().to_numpy()
+            node = np.repeat(batch.column(0).to_numpy(), keys.value_lengths().to_numpy())
+            passing = shared.may_hold(flat)
+            yield pa.RecordBatch.from_arrays([pa.array(node[passing]), pa.array(flat[passing])], ["node", "key"])
+
+    return sketches.select("node", "keys").mapInArrow(run, "node bigint, key bigint")
 
 
 def _families(sketches: DataFrame) -> DataFrame:
@@ -135,7 +154,8 @@ def _families(sketches: DataFrame) -> DataFrame:
     keys = sketches.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     shared = stored(shared.select("key", "least"), "shared-segments")
-    return connected_components(keys.join(shared, "key").where("node != least").select("node", "least").distinct(), "node", "least")
+    meeting = _keys_in(sketches, Bitmap.of(shared, "key")).join(shared, "key")
+    return connected_components(meeting.where("node != least").select("node", "least").distinct(), "node", "least")
 
 
 def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -223,7 +243,7 @@ def near_duplicates(texts: DataFrame, k: int = 5, percent: int = 80, id_col: str
     sketches = stored(_sketch(texts, k, percent), "shingle-sketches")
     families = stored(_families(sketches), "families")
     wanted = sketches.join(families, "node", "left_semi").select("text_key").distinct()
-    members = _sets(texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key", "left_semi"), k)
+    members = _sets(texts, Bitmap.of(wanted, "text_key"), k)
     linked = connected_components(_links(members.join(families, "node"), percent))
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     nodes = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
