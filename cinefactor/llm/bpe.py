@@ -270,7 +270,7 @@ def encode_and_decode(texts: DataFrame, vocabulary_path: str, id_col: str = "doc
     key = "bpe " + hashlib.sha256(spec.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_process(key, lambda: Encoder(Vocabulary(spec)))
+        encoder = Encoder(once_per_process(key, lambda: Vocabulary(spec)))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _WHITESPACE = np.zeros(256, bool)
 _WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -112,7 +112,7 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_chunks(column: pa.Array, separators: str = "whitespace") -> Iterator[Words]:
-    """Words of a string column, about a megabyte of text at a time; a longer text is a chunk of its own."""
+    """Words of a string column, about a quarter of a megabyte of text at a time; a longer text is a chunk of its own."""
     data, offset = column_bytes(column)
     row = 0
     while row < len(offset) - 1:
@@ -121,6 +121,8 @@ def word_chunks(column: pa.Array, separators: str = "whitespace") -> Iterator[Wo
         part = data[offset[row]:offset[stop]]
         yield hash_words(part, offset[row:stop + 1] - offset[row], SEPARATORS[separators], row)
         row = stop
+    del data
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
