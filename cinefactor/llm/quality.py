@@ -113,19 +113,24 @@ def _fit(sample: pd.DataFrame) -> QualityModel:
     return model
 
 
-def train_quality_model(labelled: DataFrame, per_class: int = 1500) -> QualityModel:
-    """Fit a model on ``text, quality`` rows, quality 1 for good and 0 for bad.
-
-    At most ``per_class`` texts of either class are used, those with the smallest
-    hash, so the sample is random, repeatable and fits one task at any corpus
-    size. Null texts and other labels are ignored. Without any labelled text
-    every text scores the same.
+def train_quality_model(texts: DataFrame, labels: DataFrame, per_class: int = 1500, id_col: str = "doc_id",
+                        text_col: str = "text") -> QualityModel:
+    """Fit a model on texts and their labels, joined by ``id_col``; ``quality`` is 1 for good and 0 for bad.
+
+    At most ``per_class`` different texts of either class are used, those with the
+    smallest hash, so the sample is random, repeatable and fits one task at any
+    corpus size. It is drawn from the hashes, and only the texts drawn are moved.
+    Null texts and other labels are ignored. Without any labelled text every text
+    scores the same.
     """
-    labelled = labelled.select(F.col("quality").cast("int").alias("quality"), "text").where("text is not null")
-    labelled = labelled.withColumn("order", F.expr("xxhash64(text) & 9223372036854775807"))
+    texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    texts = texts.withColumn("order", F.expr("xxhash64(text) & 9223372036854775807"))
+    labels = labels.select(F.col(id_col).alias("id"), F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    labelled = texts.select("id", "order").join(labels, "id").groupBy("quality", "order").agg(F.min("id").alias("id"))
     parts = [labelled.where(F.col("quality") == q).orderBy("order").limit(per_class) for q in (0, 1)]
-    fitted = parts[0].unionByName(parts[1]).withColumn("one", F.lit(1)).groupBy("one").applyInPandas(
-        lambda sample: pd.DataFrame({"model": [_fit(sample).to_json()]}), "model string").first()
+    sample = texts.join(F.broadcast(parts[0].unionByName(parts[1])), ["id", "order"]).dropDuplicates(["quality", "order"])
+    fitted = sample.select("quality", "order", "text", F.lit(1).alias("one")).groupBy("one").applyInPandas(
+        lambda rows: pd.DataFrame({"model": [_fit(rows).to_json()]}), "model string").first()
     return QualityModel.from_json(fitted[0]) if fitted else _fit(pd.DataFrame({"quality": [], "order": [], "text": []}))
 
 

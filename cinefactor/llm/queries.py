@@ -29,7 +29,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality.train_quality_model(documents.join(labels, "doc_id"))
+    model = quality.train_quality_model(documents, labels)
     scored = quality.score_quality(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -19,7 +19,7 @@ MIN_QUALITY = 0.5
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, as learnt from the ``labels`` table."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = quality.train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train_quality_model(docs, labels)
     scored = quality.score_quality(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
     return scored.where(F.col("score") >= MIN_QUALITY).select("doc.*")
 

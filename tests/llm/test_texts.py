@@ -43,7 +43,7 @@ def test_quality_is_learnt_and_holds_on_unseen_texts(spark):
     good = [prose(i, 60) for i in range(120)]
     bad = [prose(1000 + i, 60).upper().replace(" ", "!! ") for i in range(120)]
     labelled = docs(spark, good + bad).withColumn("quality", (F.col("doc_id") < 120).cast("int"))
-    model = quality.train_quality_model(labelled.where("doc_id % 2 = 0"))
+    model = quality.train_quality_model(labelled.drop("quality"), labelled.where("doc_id % 2 = 0"))
     scored = quality.score_quality(labelled.where("doc_id % 2 = 1"), model).select("quality", "score").collect()
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in scored) >= 0.95 * len(scored)
     odd = quality.score_quality(docs(spark, ODD), model)
@@ -51,7 +51,7 @@ def test_quality_is_learnt_and_holds_on_unseen_texts(spark):
 
 
 def test_quality_without_labels_scores_every_text_alike(spark):
-    model = quality.train_quality_model(docs(spark, ODD).withColumn("quality", F.lit(None).cast("int")))
+    model = quality.train_quality_model(docs(spark, ODD), docs(spark, ODD).withColumn("quality", F.lit(None).cast("int")))
     assert 0 <= model.score("any text") <= 1
 
 
