@@ -38,6 +38,7 @@ SPARE_SEGMENTS = 1.3
 STRONG = 2
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 16 << 20
+ROW_KEY = "xxhash64(doc_id, text) as row_key"
 
 
 class Bands:
@@ -96,8 +97,8 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``doc_id, text_key`` with the id, size and segment keys of each text's shingle set."""
-    names = ["doc_id", "text_key", "node", "n_shingles", "keys"]
+    """``doc_id, row_key`` with the id, size and segment keys of each text's shingle set."""
+    names = ["doc_id", "row_key", "node", "n_shingles", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
@@ -116,23 +117,23 @@ def _sketch(texts: DataFrame, k: int, percent: int) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, f"doc_id {kind}, text_key bigint, node bigint, n_shingles bigint, keys array<bigint>")
+    return texts.selectExpr("doc_id", ROW_KEY, "text").mapInArrow(
+        run, f"doc_id {kind}, row_key bigint, node bigint, n_shingles bigint, keys array<bigint>")
 
 
 def _sets(texts: DataFrame, wanted: Bitmap, k: int) -> DataFrame:
-    """``node, n, shingles`` of the texts whose ``text_key`` is wanted, the set as packed 64-bit hashes."""
+    """``row_key, shingles`` of the texts whose ``row_key`` is wanted, the set as packed 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.may_hold(batch.column(0).to_numpy())))
+            keys, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            batch = batch.take(pa.array(np.sort(first[wanted.may_hold(keys)])))
             for words in word_chunks(batch.column(1)):
-                sets = list(shingle_sets(words, k))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                    pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "n", "shingles"])
+                    batch.column(0).slice(words.row, len(words)),
+                    pa.array([s.tobytes() for s in shingle_sets(words, k)], pa.binary())], ["row_key", "shingles"])
 
-    return texts.select(F.xxhash64("text"), "text").mapInArrow(run, "node bigint, n bigint, shingles binary")
+    return texts.selectExpr(ROW_KEY, "text").mapInArrow(run, "row_key bigint, shingles binary")
 
 
 def _keys_in(sketches: DataFrame, shared: Bitmap) -> DataFrame:
@@ -158,12 +159,15 @@ def _families(sketches: DataFrame) -> DataFrame:
     return connected_components(meeting.where("node != least").select("node", "least").distinct(), "node", "least")
 
 
-def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Give each member one row per pair of blocks in which it has to be compared.
+def _blocks(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """``row_key, node, component, block, others``: one text for each set, its block, and the blocks to compare it with.
 
     Blocks hold sets of one family and of about one size; only blocks of the
-    same or the next size class can hold similar sets.
+    same or the next size class can hold similar sets. Of a group of copies one
+    text stands for all, so however many there are, they take one place.
     """
+    members = sketches.join(families, "node").groupBy("node", "component").agg(
+        F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n"))
     members = members.withColumn("class", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
     counts = members.groupBy("component", "class").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum(F.col("n") * 8) / BLOCK_BYTES)).cast("int").alias("blocks"))
@@ -172,12 +176,8 @@ def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     others = " , ".join(
         f"transform(if(blocks[class + {d}] is null, array(), sequence(0, blocks[class + {d}] - 1)), "
         f"x -> named_struct('class', class + {d}, 'part', x))" for d in (-1, 0, 1))
-    return (members.join(counts, "component")
-            .withColumn("block", F.expr(block))
-            .withColumn("other", F.explode(F.expr(f"concat({others})")))
-            .select("component", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-                    (F.col("block") <= F.col("other")).alias("first"), (F.col("block") >= F.col("other")).alias("second"),
-                    "node", "shingles"))
+    return members.join(counts, "component").select(
+        "row_key", "node", "component", F.expr(block).alias("block"), F.expr(f"concat({others})").alias("others"))
 
 
 def _parity_bits(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -216,7 +216,7 @@ def spanning_links(nodes: list[int], sets: list[np.ndarray], left: np.ndarray, r
     return found
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """``a, b``: enough links between shingle sets to connect all that are similar."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -225,7 +225,12 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
         left, right = (np.flatnonzero(group[c].to_numpy()) for c in ("first", "second"))
         return pd.DataFrame(spanning_links(group["node"].tolist(), sets, left, right, percent), columns=["a", "b"]).astype("int64")
 
-    return _block_pairs(members, percent).groupBy("component", "p", "q").applyInPandas(compare, "a bigint, b bigint")
+    # Grouping by one hash, not by family and blocks, spreads the block pairs of a large family over all tasks.
+    pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
+    met = sets.join(blocks, "row_key").withColumn("other", F.explode("others")).select(
+        pair.alias("pair"), (F.col("block") <= F.col("other")).alias("first"), (F.col("block") >= F.col("other")).alias("second"),
+        "node", "shingles")
+    return met.groupBy("pair").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(texts: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,9 +247,8 @@ def near_duplicates(texts: DataFrame, k: int = 5, percent: int = 80, id_col: str
     texts = texts.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(_sketch(texts, k, percent), "shingle-sketches")
     families = stored(_families(sketches), "families")
-    wanted = sketches.join(families, "node", "left_semi").select("text_key").distinct()
-    members = _sets(texts, Bitmap.of(wanted, "text_key"), k)
-    linked = connected_components(_links(members.join(families, "node"), percent))
+    blocks = stored(_blocks(sketches, families, percent), "blocks")
+    linked = connected_components(_links(_sets(texts, Bitmap.of(blocks, "row_key"), k), blocks, percent))
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     nodes = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = nodes.groupBy("component").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("documents"))
