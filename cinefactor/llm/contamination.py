@@ -27,7 +27,7 @@ from cinefactor.llm.words import SEPARATORS, Words, hash_words, mix, once_per_pr
 REPETITIONS = 16
 SAMPLED_STEPS = 6
 BLOCK_ITEMS = 5000
-_FILTER_BITS = 20
+FILTER_SLOTS = 32
 
 
 def _sampled_walk(words: np.ndarray, at: np.ndarray, steps: np.ndarray, seed: int, seen: list[np.ndarray] | None):
@@ -44,7 +44,8 @@ def _sampled_walk(words: np.ndarray, at: np.ndarray, steps: np.ndarray, seed: in
             key = mix(key + word)
             samples.append(key)
             if seen is not None:
-                left = seen[len(samples) - 1][key >> np.uint64(64 - _FILTER_BITS)]
+                known = seen[len(samples) - 1]
+                left = known[key >> np.uint64(65 - len(known).bit_length())]
                 who, key, at, word = who[left], key[left], at[left], word[left]
         if len(samples) == len(steps):
             break
@@ -74,6 +75,7 @@ class PassageIndex:
         own = [np.concatenate((words.hashes[words.first[i]:words.first[i + 1]], np.zeros(2 * length, np.uint64))) for i in chosen]
         begins = np.cumsum([0, *map(len, own)])[:-1]
         at = (begins[:, None] + np.arange(stride)).ravel()
+        bits = (FILTER_SLOTS * len(at)).bit_length()
         repetitions = []
         for seed in range(REPETITIONS):
             draw = np.random.default_rng([length, seed])
@@ -82,8 +84,8 @@ class PassageIndex:
             _, samples = _sampled_walk(np.concatenate(own), at, steps, seed, None)
             seen = []
             for keys in samples:
-                seen.append(np.zeros(1 << _FILTER_BITS, bool))
-                seen[-1][keys >> np.uint64(64 - _FILTER_BITS)] = True
+                seen.append(np.zeros(1 << bits, bool))
+                seen[-1][keys >> np.uint64(64 - bits)] = True
             order = np.argsort(samples[-1])
             repetitions.append((steps, seen, samples[-1][order], np.repeat(chosen, stride)[order], np.tile(np.arange(stride), len(chosen))[order]))
         return stride, repetitions
