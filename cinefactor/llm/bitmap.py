@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS = 64
@@ -41,3 +41,19 @@ class Bitmap:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         place = keys.view(np.uint64) >> self.shift
         return (self.data[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def passes(self, key: Column) -> Column:
+        """Whether each key of a bigint column without nulls may be in the set."""
+        return F.pandas_udf(lambda keys: pd.Series(self.may_hold(keys.to_numpy())), "boolean")(key)
+
+
+def drop_matching(rows: DataFrame, key: Column, unwanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose key is not in a column of ``unwanted``; rows with a null key stay.
+
+    A filter clears most of the rows, so only those that probably match are
+    shuffled, however wide they are and however long the list is.
+    """
+    unwanted = unwanted.select(F.col(column).alias("unwanted_key"))
+    suspect = Bitmap.of(unwanted.select(F.xxhash64("unwanted_key").alias("key")), "key").passes(F.xxhash64(key))
+    kept = rows.where(suspect).join(unwanted, key == unwanted["unwanted_key"], "left_anti")
+    return rows.where(~suspect).unionByName(kept)

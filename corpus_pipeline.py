@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefactor.llm import boilerplate, bpe, contamination, jaccard, quality, queries
+from cinefactor.llm.bitmap import drop_matching
 from cinefactor.llm.storage import stored
 
 MIN_QUALITY = 0.5
@@ -41,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = jaccard.near_duplicates(docs, k=5, percent=80).where("doc_id is not null")
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first_id"))
     ids = stored(ids.where("rows > 1 or first_id != doc_id"), "duplicates")
-    kept = docs.join(ids, "doc_id", "left_anti")
+    kept = drop_matching(docs, F.col("doc_id"), ids, "doc_id")
     again = ids.where("first_id = doc_id")
     if not again.isEmpty():
         kept = kept.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -54,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = contamination.find_passages(docs.select(key.alias("text_key"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
                                         id_col="text_key")
     leaks = stored(found.select("text_key").distinct(), "leaks")
-    return docs.join(leaks, key == leaks["text_key"], "left_anti")
+    return drop_matching(docs, key, leaks, "text_key")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
