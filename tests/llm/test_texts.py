@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinefactor.llm import boilerplate, bpe, contamination, jaccard, licenses, pii, quality, secrets
+from cinefactor.llm import bitmap, boilerplate, bpe, contamination, jaccard, licenses, pii, quality, secrets
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WORDS = "the of and river stone light paper window garden letter morning winter music table number silver".split()
@@ -155,3 +155,18 @@ def test_empty_tables_give_empty_results(spark):
                    contamination.find_passages(docs(spark, ODD), benchmark.limit(0)), licenses.find_licenses(none),
                    pii.find_personal_data(none), secrets.find_secrets(none)):
         assert result.count() == 0
+
+
+def test_a_large_group_of_copies_keeps_its_links_to_other_texts(spark):
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base)] * 700 + [" ".join([*base[:i], f"n{i}", *base[i + 1:]]) for i in range(0, 200, 20)] + [prose(1, 60)]
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs(spark, texts)).collect()}
+    assert found == {i: 0 if i < 710 else i for i in range(711)}
+
+
+def test_matching_rows_are_dropped_and_null_keys_stay(spark):
+    rows = docs(spark, ["a"] * 500).unionByName(spark.createDataFrame([(None, "b", "c")], "doc_id long, text string, score string"))
+    unwanted = spark.createDataFrame([(i,) for i in range(0, 500, 3)] + [(0,), (None,)], "doc_id long")
+    left = [r.doc_id for r in bitmap.drop_matching(rows, F.col("doc_id"), unwanted, "doc_id").collect()]
+    assert sorted(left, key=str) == sorted([None, *(i for i in range(500) if i % 3)], key=str)
+    assert bitmap.drop_matching(rows, F.col("doc_id"), unwanted.limit(0), "doc_id").count() == 501
