@@ -81,7 +81,8 @@ def heavy_user_report(ratings: DataFrame, min_share: float = 0.001) -> DataFrame
     """Users holding at least ``min_share`` of all rows, with their repeated rows.
 
     The total is one scalar computed first; the per-user aggregate then needs
-    no join to it.
+    no join to it. At most ``1 / min_share`` users can qualify, so unless the
+    share is tiny they are broadcast and only their own ratings are shuffled.
     """
     total = ratings.count()
     if total == 0:
@@ -89,7 +90,10 @@ def heavy_user_report(ratings: DataFrame, min_share: float = 0.001) -> DataFrame
             [], "user_id bigint, n_ratings bigint, share double, n_movies bigint, repeat_rows bigint")
     per_user = ratings.groupBy("user_id").agg(_n().alias("n_ratings"))
     heavy = per_user.where((F.col("n_ratings") / F.lit(float(total))) >= F.lit(min_share))
-    detail = (ratings.join(heavy.select("user_id"), "user_id", "left_semi")
+    users = heavy.select("user_id")
+    if min_share >= 1e-6:
+        users = F.broadcast(users)
+    detail = (ratings.join(users, "user_id", "left_semi")
               .groupBy("user_id").agg(F.countDistinct("movie_id").alias("n_movies"),
                                       F.countDistinct("movie_id", "rating", "ts").alias("n_distinct")))
     return (heavy.join(detail, "user_id")
