@@ -11,16 +11,19 @@ from cinefactor.llm.storage import stored
 def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "text", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``site, lines``: per site, the hashes of lines on more than ``max_ratio`` of its pages, and on ``min_pages`` at least.
 
-    A line counts once a page. Only hashes are shuffled, keyed by site and line,
-    so a site with a third of all pages is spread like the others. The result
+    Pages of a site with equal texts count as one: copies say nothing about how
+    many different pages share a line. A line counts once a page. Only hashes
+    are shuffled, keyed by site and text, then by site and line, so neither a
+    site nor a text with a third of all pages falls to one task. The result
     has at most (lines per page) / ``max_ratio`` hashes a site.
     """
-    site = F.col(host_col).alias("site")
     hashes = F.array_distinct(F.transform(
         F.filter(F.split(text_col, "\n"), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
-    pages = pages.where(F.col(host_col).isNotNull())
-    counts = pages.select(site, F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
-    totals = pages.groupBy(site).agg(F.count("*").alias("total"))
+    pages = pages.where(F.col(host_col).isNotNull() & F.col(text_col).isNotNull())
+    pages = pages.select(F.col(host_col).alias("site"), F.xxhash64(text_col).alias("page"), hashes.alias("hashes"))
+    pages = pages.groupBy("site", "page").agg(F.first("hashes").alias("hashes"))
+    counts = pages.select("site", F.explode("hashes").alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
+    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     common = counts.where(F.col("pages") >= min_pages).join(totals, "site").where(F.col("pages") > max_ratio * F.col("total"))
     return common.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
@@ -32,8 +35,8 @@ def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str =
     Returns every row and column, the text without its boilerplate lines, and a
     new column ``lines_dropped bigint`` (replacing one of that name). Lines end
     at a line feed; blank lines are never boilerplate. Null texts stay null.
-    Rows without a host belong to no site and keep their text. Repeated rows
-    count as pages of their own.
+    Rows without a host belong to no site and keep their text. Copies of a text
+    count as one page of their site and lose the same lines.
     """
     columns = [c for c in pages.columns if c != "lines_dropped"]
     found = stored(boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages), "boilerplate-lines")

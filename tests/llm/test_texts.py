@@ -117,6 +117,14 @@ def test_lines_of_a_site_are_dropped_by_their_share_of_pages(spark):
     assert boilerplate.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_document_do_not_make_its_lines_boilerplate(spark):
+    story = "\n".join(prose(i, 9) for i in range(4))
+    rows = [(i, "a", "menu\n" + (story if i % 3 == 0 else f"line {i}")) for i in range(90)]
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    found = {r.doc_id: (r.text, r.lines_dropped) for r in boilerplate.drop_boilerplate(pages).collect()}
+    assert found == {i: (text.removeprefix("menu\n"), 1) for i, _, text in rows}
+
+
 def test_every_license_wording_is_found_inside_text(spark):
     texts = [prose(i, 50) + ".\n" + wording.upper() + "! " + prose(i + 1, 50) for i, (_, wording) in enumerate(licenses.NOTICES)]
     found = licenses.find_licenses(docs(spark, texts + ODD)).collect()
