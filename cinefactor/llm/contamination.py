@@ -1,16 +1,15 @@
-"""Benchmark passages inside documents, found although words were changed, added or left out.
-
-Words are the letters. A random walk over a window (CGK embedding) copies the
-current word at every step and moves on or stays as that word and the step
-decide, so two windows a few edits apart soon walk in step again and their
-copies differ in few places: edit distance has become Hamming distance. Each
-repetition draws another walk and samples some of its steps; windows with equal
-samples are candidates. The edit distance over characters then decides.
-
-Items are grouped by length. An item of 32 to 63 words is looked for with windows
-of 32 words, started at every eighth word of a document; the item is entered at
-its first eight words, so that wherever it lies one start fits. All documents
-are read whole, once per block of benchmark items.
+"""Benchmark passages inside documents, found although characters or words were changed, added or left out.
+
+Every edit spoils only the runs of a few characters (grams) that cover it, so a
+copy keeps some grams of its item, all at nearly the same distance from where the
+item would begin. For each item the shared grams are counted per place of a
+document where it could begin, and places with enough of them are candidates. How
+many are enough, and how long a gram is, follow from the item's length, the
+allowed edits and the share of copies to find (``RECALL``). If a copy is within the
+allowed edits, so is one of its pieces of up to 64 characters; this is tested for
+many candidates at once. The edit distance over all characters then decides.
+
+All documents are read whole, once per block of benchmark items.
 """
 
 from __future__ import annotations
@@ -22,106 +21,187 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefactor.llm.words import SEPARATORS, Words, hash_words, mix, once_per_process, word_chunks
+from cinefactor.llm.words import SEPARATORS, once_per_process, text_chunks
 
-REPETITIONS = 16
-SAMPLED_STEPS = 6
+RECALL = 0.995
+TRIALS = 2000
+LONGEST_GRAM = 8
+FEWEST_GRAMS = 6
 BLOCK_ITEMS = 5000
-FILTER_SLOTS = 32
+TABLE_ITEMS = 500
+PIECE_BYTES = 1 << 15
+BATCH = 1 << 13
+
 
+def normalised(data: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts lying end to end, lower-cased (A-Z) and with single spaces, and where each begins then."""
+    blank = SEPARATORS["whitespace"][data]
+    kept = np.ones(len(data), bool)
+    kept[1:] = ~(blank[1:] & blank[:-1])
+    kept[offset[:-1][offset[:-1] < len(data)]] = True
+    lower = np.where((data >= 65) & (data <= 90), data + 32, data)
+    lower[blank] = 32
+    return lower[kept], np.concatenate(([0], np.cumsum(kept)))[offset]
 
-def _sampled_walk(words: np.ndarray, at: np.ndarray, steps: np.ndarray, seed: int, seen: list[np.ndarray] | None):
-    """Follow walks from the positions ``at``; returns the index of each walk left and its samples so far.
 
-    ``seen`` holds, per sample, which leading bits occur among the items; walks
-    that leave it cannot match and stop early. Without it every sample is returned.
+def grams_left(size: int, edits: int) -> tuple[int, int]:
+    """Length of the grams to compare, and how many of them a copy keeps at least, with probability ``RECALL``.
+
+    The copy has ``size`` characters of which ``edits``, drawn at random, were
+    changed. The longest grams of which ``FEWEST_GRAMS`` are left are the most telling.
     """
-    who, key, samples = np.arange(len(at)), np.zeros(len(at), np.uint64), []
-    at = at.copy()
-    for step in range(int(steps[-1]) + 1):
-        word = words[at]
-        if step == steps[len(samples)]:
-            key = mix(key + word)
-            samples.append(key)
-            if seen is not None:
-                known = seen[len(samples) - 1]
-                left = known[key >> np.uint64(65 - len(known).bit_length())]
-                who, key, at, word = who[left], key[left], at[left], word[left]
-        if len(samples) == len(steps):
-            break
-        draw = np.uint64((0x9E3779B97F4A7C15 * (2 * (seed * 1009 + step) + 1)) & (2 ** 64 - 1))
-        at += (((word ^ draw) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(63)).astype(at.dtype)
-    return who, (key if seen is not None else samples)
+    changed = np.zeros((TRIALS, size + 1), np.int32)
+    places = np.argsort(np.random.default_rng([size, edits]).random((TRIALS, size)), axis=1)[:, :edits]
+    np.put_along_axis(changed, places + 1, 1, axis=1)
+    before = np.cumsum(changed, axis=1)
+    for gram in range(min(LONGEST_GRAM, size), 1, -1):
+        left = np.sort((before[:, gram:] == before[:, :-gram]).sum(axis=1))[int((1 - RECALL) * TRIALS)]
+        if left >= FEWEST_GRAMS:
+            return gram, int(left)
+    return min(2, size), max(1, int(left))
+
+
+def _gram_keys(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one integer; zeros follow the last."""
+    keys = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.uint64)
+    for step in (1, 2, 4):
+        keys[:-step] |= keys[step:] << np.uint64(8 * step)
+    return keys[:len(data)]
+
+
+class GramTable:
+    """Where the grams of some items stand, for items that share gram length and allowed shift."""
+
+    def __init__(self, passages: list[tuple[int, bytes, int]], gram: int, band: int):
+        self.band, self.drop = band, np.uint64(64 - 8 * gram)
+        self.items = np.array([item for item, _, _ in passages])
+        self.least = np.array([least for _, _, least in passages])
+        self.longest = max(len(text) for _, text, _ in passages)
+        keys = [_gram_keys(np.frombuffer(text, np.uint8))[:len(text) - gram + 1] for _, text, _ in passages]
+        self.shift = np.uint64(64 - max(16, (8 * sum(map(len, keys))).bit_length()))
+        slots = self._slots(np.concatenate(keys))
+        order = np.argsort(slots, kind="stable")
+        self.place = np.concatenate([np.arange(len(k)) for k in keys])[order]
+        self.owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])[order]
+        self.count = np.bincount(slots, minlength=1 << 64 - int(self.shift)).astype(np.int32)
+        self.begin = (np.cumsum(self.count) - self.count).astype(np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (((keys << self.drop) * np.uint64(0x9E3779B97F4A7C15) ^ (keys << self.drop) >> np.uint64(29))
+                * np.uint64(0xD6E8FEB86659FD93) >> self.shift).astype(np.int64)
+
+    def candidates(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of ``item, position, band``: items that may begin within two bands from the position on."""
+        overlap = self.longest + 2 * self.band
+        for piece in range(0, len(keys), PIECE_BYTES):
+            slots = self._slots(keys[piece:piece + PIECE_BYTES + overlap])
+            count = self.count[slots]
+            at = np.flatnonzero(count)
+            count = count[at]
+            entry = np.repeat(self.begin[slots[at]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            cell = (np.repeat(at + self.longest, count) - self.place[entry]) // self.band
+            cells = (len(slots) + self.longest) // self.band + 2
+            shared = np.bincount(cell * len(self.items) + self.owner[entry], minlength=cells * len(self.items)).reshape(cells, -1)
+            c, i = np.nonzero(shared[:-1] + shared[1:] >= self.least)
+            yield np.column_stack((self.items[i], piece + c * self.band - self.longest, np.full(len(c), self.band)))
+
+
+class PieceTable:
+    """Items cut into pieces of up to 64 characters, whose edit distances are computed side by side."""
+
+    def __init__(self, passages: list[bytes], max_edits: float):
+        known = np.unique(np.frombuffer(b"".join(passages), np.uint8))
+        self.code = np.full(256, len(known))
+        self.code[known] = np.arange(len(known))
+        self.count = np.array([-(-len(text) // 64) for text in passages], np.int64)
+        self.begin = np.cumsum(self.count) - self.count
+        self.masks = np.zeros((self.count.sum(), len(known) + 1), np.uint64)
+        self.offset, self.size, self.most = (np.zeros(len(self.masks), np.int64) for _ in range(3))
+        self.allowed = np.array([int(max_edits * len(text)) for text in passages], np.int64)
+        for text, begin, count, allowed in zip(passages, self.begin, self.count, self.allowed):
+            cuts = [len(text) * j // count for j in range(count + 1)] if count else []
+            for row, (a, b) in enumerate(zip(cuts, cuts[1:]), begin):
+                self.offset[row], self.size[row], self.most[row] = a, b - a, allowed * (b - a) // len(text)
+                codes = self.code[np.frombuffer(text[a:b], np.uint8)]
+                np.bitwise_or.at(self.masks[row], codes, np.uint64(1) << np.arange(b - a, dtype=np.uint64))
+
+    def possible(self, data: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Whether some piece of each candidate's item is near enough to the text where it would stand."""
+        item, position, band = found.T
+        count = self.count[item]
+        who = np.repeat(np.arange(len(found)), count)
+        piece = np.arange(len(who)) + np.repeat(self.begin[item] - np.cumsum(count) + count, count)
+        allowed = self.allowed[item][who]
+        at = position[who] - allowed + self.offset[piece]
+        steps = 2 * band[who] + 2 * allowed + self.size[piece]
+        order = np.argsort(-steps)
+        who, piece, at, steps = who[order], piece[order], at[order], steps[order]
+        left = np.searchsorted(-steps, -np.arange(steps[0]), side="left")
+        codes = np.append(self.code[data], self.masks.shape[1] - 1)
+        last = (self.size[piece] - 1).astype(np.uint64)
+        rises, falls = np.full(len(who), ~np.uint64(0)), np.zeros(len(who), np.uint64)
+        distance, one = self.size[piece].copy(), np.uint64(1)
+        best = distance.copy()
+        base, masks = piece * self.masks.shape[1], self.masks.ravel()
+        for step, n in enumerate(left.tolist()):
+            place = at[:n] + step
+            place[(place < 0) | (place >= len(data))] = len(data)
+            same, rise, fall = masks[base[:n] + codes[place]], rises[:n], falls[:n]
+            level = (((same & rise) + rise) ^ rise) | same
+            up, down = fall | ~(level | rise), rise & level
+            distance[:n] += (up >> last[:n] & one).astype(np.int64) - (down >> last[:n] & one).astype(np.int64)
+            np.minimum(best[:n], distance[:n], out=best[:n])
+            up, down, same = up << one, down << one, same | fall
+            rises[:n], falls[:n] = down | ~(same | up), up & same
+        out = np.zeros(len(found), bool)
+        out[who[best <= self.most[piece]]] = True
+        return out
 
 
 class PassageIndex:
-    """Sampled walks of a block of benchmark items, by item length."""
+    """Gram tables of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, bytes]], min_words: int, max_edits: float):
         self.max_edits = max_edits
         self.items = [(i, b" ".join(text.lower().split())) for i, text in items]
-        self.sizes = [text.count(b" ") + 1 for _, text in self.items]
-        self.groups = []
-        texts = [text for _, text in self.items]
-        words = hash_words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), SEPARATORS["whitespace"])
-        lengths = {1 << n.bit_length() - 1 for n in self.sizes if n >= min_words}
-        self.reach = 2 * max(lengths, default=0)
-        for length in sorted(lengths):
-            chosen = [i for i, n in enumerate(self.sizes) if n >= min_words and 1 << n.bit_length() - 1 == length]
-            self.groups.append(self._index(words, np.array(chosen), length))
-
-    def _index(self, words: Words, chosen: np.ndarray, length: int) -> tuple:
-        stride = max(1, length // 4)
-        own = [np.concatenate((words.hashes[words.first[i]:words.first[i + 1]], np.zeros(2 * length, np.uint64))) for i in chosen]
-        begins = np.cumsum([0, *map(len, own)])[:-1]
-        at = (begins[:, None] + np.arange(stride)).ravel()
-        bits = (FILTER_SLOTS * len(at)).bit_length()
-        repetitions = []
-        for seed in range(REPETITIONS):
-            draw = np.random.default_rng([length, seed])
-            walk = max(SAMPLED_STEPS, (length - stride) * 3 // 2)
-            steps = np.sort(draw.choice(walk, SAMPLED_STEPS, replace=False))
-            _, samples = _sampled_walk(np.concatenate(own), at, steps, seed, None)
-            seen = []
-            for keys in samples:
-                seen.append(np.zeros(1 << bits, bool))
-                seen[-1][keys >> np.uint64(64 - bits)] = True
-            order = np.argsort(samples[-1])
-            repetitions.append((steps, seen, samples[-1][order], np.repeat(chosen, stride)[order], np.tile(np.arange(stride), len(chosen))[order]))
-        return stride, repetitions
-
-    def candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """``(text, item, word)``: where items may begin."""
-        hashes = np.concatenate((words.hashes, np.zeros(2 * self.reach + 1, np.uint64)))
-        found = set()
-        for stride, repetitions in self.groups:
-            at = np.arange(0, len(words.hashes), stride)
-            for seed, (steps, seen, keys, items, shifts) in enumerate(repetitions):
-                who, key = _sampled_walk(hashes, at, steps, seed, seen)
-                low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-                counts = high - low
-                hit = np.repeat(np.arange(len(who)), counts)
-                entry = np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]
-                word = at[who[hit]]
-                text = np.searchsorted(words.first, word, side="right") - 1
-                found.update(zip(text.tolist(), items[entry].tolist(), (word - shifts[entry]).tolist()))
-        return found
-
-    def matches(self, words: Words) -> dict[tuple[int, int], int]:
+        groups: dict[tuple[int, int], list[tuple[int, bytes, int]]] = {}
+        known: dict[int, tuple[int, int]] = {}
+        for i, (_, text) in enumerate(self.items):
+            if text.count(b" ") + 1 >= min_words and text:
+                unit = 1 << max(0, len(text).bit_length() - 4)
+                size = len(text) // unit * unit
+                if size not in known:
+                    known[size] = grams_left(size, min(size, int(np.ceil(max_edits * size))))
+                gram, least = known[size]
+                groups.setdefault((gram, 1 << int(max_edits * len(text)).bit_length()), []).append((i, text, least))
+        self.tables = [GramTable(members[i:i + TABLE_ITEMS], gram, band) for (gram, band), members in sorted(groups.items())
+                       for i in range(0, len(members), TABLE_ITEMS)]
+        self.pieces = PieceTable([text for _, text in self.items], max_edits)
+
+    def _candidates(self, data: np.ndarray) -> Iterator[list[int]]:
+        keys = _gram_keys(data)
+        found = [part for table in self.tables for part in table.candidates(keys) if len(part)]
+        found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
+        for i in range(0, len(found), BATCH):
+            part = found[i:i + BATCH]
+            yield from part[self.pieces.possible(data, part)].tolist()
+
+    def matches(self, data: np.ndarray, offset: np.ndarray) -> dict[tuple[int, int], int]:
         """Edit distance of each item found in each text, within the allowed share of its length."""
+        data, offset = normalised(data, offset)
         best: dict[tuple[int, int], int] = {}
-        for text, item, word in sorted(self.candidates(words)):
+        for item, position, band in self._candidates(data):
             passage = self.items[item][1]
             most = int(self.max_edits * len(passage))
-            if best.get((text, item)) == 0:
-                continue
-            slack = 1 + int(self.max_edits * self.sizes[item])
-            first = max(words.first[text], word - slack)
-            last = min(words.first[text + 1], word + self.sizes[item] + slack) - 1
-            window = b" ".join(words.data[words.start[first]:words.end[last]].tobytes().lower().split())
-            distance = 0 if passage in window else edit_distance_within(passage, window)
-            if distance <= min(most, best.get((text, item), most)):
-                best[text, item] = distance
+            first, last = max(0, position - most), position + 2 * band + len(passage) + most
+            text = int(np.searchsorted(offset, first, side="right")) - 1
+            while text < len(offset) - 1 and offset[text] < last:
+                window = data[max(first, offset[text]):min(last, offset[text + 1])].tobytes()
+                if len(window) >= len(passage) - most and best.get((text, item)) != 0:
+                    distance = 0 if passage in window else edit_distance_within(passage, window)
+                    if distance <= min(most, best.get((text, item), most)):
+                        best[text, item] = distance
+                text += 1
         return best
 
 
@@ -179,9 +259,9 @@ def _find_block(texts: DataFrame, items: list, min_words: int, max_edits: float,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = once_per_process(key, lambda: PassageIndex(items, min_words, max_edits))
         for batch in batches:
-            for words in word_chunks(batch.column(1)):
-                if found := index.matches(words):
-                    at = pa.array([words.row + text for text, _ in found])
+            for row, data, offset in text_chunks(batch.column(1)):
+                if found := index.matches(data, offset):
+                    at = pa.array([row + text for text, _ in found])
                     names = pa.array([index.items[item][0] for _, item in found])
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(at), names, pa.array(found.values(), pa.int64())],
                                                      [id_col, "item_id", "edit_distance"])

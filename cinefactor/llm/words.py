@@ -111,20 +111,25 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offset[0]:offset[-1]], offset - offset[0]
 
 
-def word_chunks(column: pa.Array, separators: str = "whitespace") -> Iterator[Words]:
-    """Words of a string column, about a quarter of a megabyte of text at a time; a longer text is a chunk of its own."""
+def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, joined bytes and offsets of a string column's texts, about a quarter of a megabyte at a time; a longer text is a chunk of its own."""
     data, offset = column_bytes(column)
     row = 0
     while row < len(offset) - 1:
         stop = int(np.searchsorted(offset, offset[row] + CHUNK_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(offset) - 1)
-        part = data[offset[row]:offset[stop]]
-        yield hash_words(part, offset[row:stop + 1] - offset[row], SEPARATORS[separators], row)
+        yield row, data[offset[row]:offset[stop]], offset[row:stop + 1] - offset[row]
         row = stop
     del data
     pa.default_memory_pool().release_unused()
 
 
+def word_chunks(column: pa.Array, separators: str = "whitespace") -> Iterator[Words]:
+    """Words of a string column, chunk by chunk."""
+    for row, data, offset in text_chunks(column):
+        yield hash_words(data, offset, SEPARATORS[separators], row)
+
+
 def shingle_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of each run of k consecutive word hashes, whatever text they belong to."""
     count = max(0, len(hashes) - k + 1)

@@ -95,6 +95,21 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     assert all(i == (doc - at) // 3 and (doc - at) % 3 < 2 for doc, i in found)
 
 
+def test_passages_with_edits_spread_over_their_characters_are_found(spark):
+    rng, texts, items = random.Random(8), [], []
+    for i in range(60):
+        items.append((i, " ".join("".join(rng.choices("aeionrst", k=rng.randint(2, 9))) for _ in range(15 + i % 45))))
+        for share in (0.05, 0.1, 0.15, 0.19):  # typing errors made up for the test
+            letters = list(items[-1][1])
+            for at in rng.sample(range(len(letters)), int(share * len(letters))):
+                letters[at] = rng.choice(["", "x", letters[at] + "y"])
+            texts.append(prose(i, 30) + " " + "".join(letters) + " " + prose(i + 1, 30))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_passages(docs(spark, texts), benchmark).collect()}
+    assert len(found & {(i, i // 4) for i in range(240)}) >= 236
+    assert all(doc // 4 == item for doc, item in found)
+
+
 def test_edit_distance_equals_the_plain_recurrence():
     rng = random.Random(4)
     for _ in range(200):
