@@ -46,11 +46,15 @@ class NoticeIndex:
         texts = [text.encode() for _, text in notices]
         words = hash_words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), SEPARATORS["punctuation"])
         groups: dict[tuple[int, int], list[int]] = {}
-        self.shingles = []
+        self.shingles, self.order = [], []
         for i in range(len(texts)):
             own = words.hashes[words.first[i]:words.first[i + 1]]
             length = min(k, len(own))
-            self.shingles.append(np.unique(shingle_hashes(own, length)) if length else own)
+            hashes = shingle_hashes(own, length) if length else own
+            self.shingles.append(np.unique(hashes))
+            self.order.append({})
+            for at, shingle in enumerate(hashes.tolist()):
+                self.order[i].setdefault(shingle, []).append(at)
             if length:
                 groups.setdefault((length, 1 << (len(own) - length).bit_length()), []).append(i)
         self.groups = [(length, step, *self._bands(members, step, recall)) for (length, step), members in sorted(groups.items())]
@@ -87,15 +91,35 @@ class NoticeIndex:
                     same = np.flatnonzero(sorted_values == window[w])
                     hits.update((w, int(members[ranks[j]])) for j in same)
             for w, notice in hits:
-                part = shingles[w * step:(w + 2) * step]
-                inside = np.flatnonzero(np.isin(part, self.shingles[notice]))
-                shared = len(np.unique(part[inside]))
-                if shared and shared >= self.least * len(self.shingles[notice]):
-                    first = w * step + int(inside[0])
-                    text = int(np.searchsorted(words.first, first, side="right")) - 1
-                    found.add((text, notice, first, w * step + int(inside[-1]) + length - 1, shared))
+                inside = w * step + np.flatnonzero(np.isin(shingles[w * step:(w + 2) * step], self.shingles[notice]))
+                if len(inside) < self.least * len(self.shingles[notice]):
+                    continue
+                texts = np.searchsorted(words.first, inside, side="right") - 1
+                for text in np.unique(texts).tolist():
+                    for first, last, shared in self._places(notice, shingles, inside[texts == text]):
+                        found.add((text, notice, first, last + length - 1, shared))
         return found
 
+    def _places(self, notice: int, shingles: np.ndarray, inside: np.ndarray) -> list[tuple[int, int, int]]:
+        """``(first, last, shared shingles)`` of each copy of a notice among the positions of its shingles in one text.
+
+        A copy ends where the notice starts over. If no part is enough by
+        itself, the notice may have been rearranged and all positions count as one.
+        """
+        order = self.order[notice]
+        cuts, last = [0], -1
+        for i, shingle in enumerate(shingles[inside].tolist()):
+            later = [at for at in order[shingle] if at > last]
+            if not later:
+                cuts.append(i)
+            last = later[0] if later else order[shingle][0]
+        parts = [inside[a:b] for a, b in zip(cuts, [*cuts[1:], len(inside)])]
+        for choice in (parts, [inside]):
+            places = [(int(part[0]), int(part[-1]), len(np.unique(shingles[part]))) for part in choice]
+            if enough := [place for place in places if place[2] >= self.least * len(self.shingles[notice])]:
+                return enough
+        return []
+
 
 def find_licenses(texts: DataFrame, notices: list[tuple[str, str]] | None = None, k: int = 5, least: float = 0.8,
                   recall: float = 0.9999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -149,6 +149,13 @@ def test_every_license_wording_is_found_inside_text(spark):
     assert all(r.doc_id < len(licenses.NOTICES) for r in found)
 
 
+def test_each_copy_of_a_license_notice_gives_a_row(spark):
+    notice = max((wording for _, wording in licenses.NOTICES), key=len)
+    rows = spark.createDataFrame([(i, notice) for i in range(60)] + [(60, f"{notice}. {notice}")], "doc_id long, text string").coalesce(1)
+    places = {(r.doc_id, r.start) for r in licenses.find_licenses(rows).where("containment = 1").collect()}
+    assert places == {(i, 0) for i in range(61)} | {(60, len(notice) + 2)}
+
+
 def test_known_personal_data_follows_its_patterns(spark):
     text = "mail a.b@c.de, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 555-0000"
     row = pii.find_personal_data(docs(spark, [text, *ODD])).where("doc_id = 0").select("*", pii.spans_as_text(F.col("base")).alias("t")).first()
