@@ -5,7 +5,8 @@ always lies whole in one of them. For each of many hash functions the smallest
 hash of a window is compared with that of every notice. One equal value makes a
 candidate, and the number of functions follows from the least similarity that a
 window holding a notice can have, so that hardly any is missed. A candidate
-counts if the window contains enough of the notice's shingles.
+counts if the window contains enough of the notice's shingles, and its numbers,
+which tell versions apart. Of notices within each other the longest names the license.
 """
 
 from __future__ import annotations
@@ -17,25 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cinefactor.llm.notices import all_notices
 from cinefactor.llm.words import SEPARATORS, Words, hash_words, mix, once_per_process, shingle_hashes, word_chunks
 
-# Customary wording of license notices, by SPDX identifier where there is one.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-]
+NOTICES = all_notices()
 
 
 class NoticeIndex:
@@ -46,7 +32,7 @@ class NoticeIndex:
         texts = [text.encode() for _, text in notices]
         words = hash_words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), SEPARATORS["punctuation"])
         groups: dict[tuple[int, int], list[int]] = {}
-        self.shingles, self.order = [], []
+        self.shingles, self.order, self.numbers = [], [], []
         for i in range(len(texts)):
             own = words.hashes[words.first[i]:words.first[i + 1]]
             length = min(k, len(own))
@@ -55,12 +41,21 @@ class NoticeIndex:
             self.order.append({})
             for at, shingle in enumerate(hashes.tolist()):
                 self.order[i].setdefault(shingle, []).append(at)
+            own_words = range(words.first[i], words.first[i + 1])
+            digits = [at for at, w in enumerate(own_words) if words.data[words.start[w]:words.end[w]].tobytes().strip(b"v").isdigit()]
+            self.numbers.append([hashes[max(0, at - length + 1):at + 1] for at in digits])
             if length:
                 groups.setdefault((length, 1 << (len(own) - length).bit_length()), []).append(i)
         self.groups = [(length, step, *self._bands(members, step, recall)) for (length, step), members in sorted(groups.items())]
 
     def _bands(self, members: list[int], step: int, recall: float) -> tuple:
-        """Enough hash functions that a window of 2 x ``step`` shingles holding a notice collides with it."""
+        """Enough hash functions that a window of 2 x ``step`` shingles holding a notice collides with it.
+
+        Notices of a single shingle are compared with every shingle as it is.
+        """
+        if step == 1:
+            values = np.array([int(self.shingles[i][0]) for i in members], np.uint64)
+            return np.ones(1, np.uint64), np.argsort(values)[None], np.sort(values)[None], np.array(members)
         size = min(len(self.shingles[i]) for i in members)
         shared = math.ceil(self.least * size)
         similarity = shared / (2 * step + size - shared)
@@ -85,20 +80,29 @@ class NoticeIndex:
             hits = set()
             for seed, ranks, sorted_values in zip(seeds, order, values):
                 low = np.minimum.reduceat(shingles * seed - np.uint64(1), np.arange(0, len(shingles), step)) + np.uint64(1)
-                window = np.minimum(low, np.append(low[1:], low[-1]))
+                window = np.minimum(low, np.append(low[1:], low[-1])) if step > 1 else low
                 at = np.minimum(np.searchsorted(sorted_values, window), len(members) - 1)
                 for w in np.flatnonzero(sorted_values[at] == window).tolist():
                     same = np.flatnonzero(sorted_values == window[w])
                     hits.update((w, int(members[ranks[j]])) for j in same)
             for w, notice in hits:
-                inside = w * step + np.flatnonzero(np.isin(shingles[w * step:(w + 2) * step], self.shingles[notice]))
+                inside = w * step + np.flatnonzero(np.isin(shingles[w * step:(w + (2 if step > 1 else 1)) * step], self.shingles[notice]))
                 if len(inside) < self.least * len(self.shingles[notice]):
                     continue
                 texts = np.searchsorted(words.first, inside, side="right") - 1
                 for text in np.unique(texts).tolist():
                     for first, last, shared in self._places(notice, shingles, inside[texts == text]):
                         found.add((text, notice, first, last + length - 1, shared))
-        return found
+        return self._longest(found)
+
+    def _longest(self, found: set[tuple[int, int, int, int, int]]) -> set[tuple[int, int, int, int, int]]:
+        """Leave out what lies within another notice found."""
+        kept, end = set(), (-1, -1)
+        for text, notice, first, last, shared in sorted(found, key=lambda f: (f[0], f[2], -f[3], -f[4] / len(self.shingles[f[1]]), f[1])):
+            if (text, last) > end:
+                kept.add((text, notice, first, last, shared))
+                end = text, last
+        return kept
 
     def _places(self, notice: int, shingles: np.ndarray, inside: np.ndarray) -> list[tuple[int, int, int]]:
         """``(first, last, shared shingles)`` of each copy of a notice among the positions of its shingles in one text.
@@ -115,6 +119,7 @@ class NoticeIndex:
             last = later[0] if later else order[shingle][0]
         parts = [inside[a:b] for a, b in zip(cuts, [*cuts[1:], len(inside)])]
         for choice in (parts, [inside]):
+            choice = [part for part in choice if all(np.isin(number, shingles[part]).any() for number in self.numbers[notice])]
             places = [(int(part[0]), int(part[-1]), len(np.unique(shingles[part]))) for part in choice]
             if enough := [place for place in places if place[2] >= self.least * len(self.shingles[notice])]:
                 return enough
@@ -129,8 +134,8 @@ def find_licenses(texts: DataFrame, notices: list[tuple[str, str]] | None = None
     are ignored. A notice counts where at least ``least`` of its k-word shingles
     stand together; one of fewer than k words has a single shingle. Returns per
     place found: the id column, ``license``, ``containment double``, and
-    ``start`` and ``end``, byte positions in the UTF-8 text. Where wordings of
-    one license overlap, each gives a row. Null and empty texts have none;
+    ``start`` and ``end``, byte positions in the UTF-8 text. A notice within a
+    longer one gives no row. Null and empty texts have none;
     repeated rows give repeated results.
     """
     notices = NOTICES if notices is None else notices

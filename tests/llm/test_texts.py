@@ -149,6 +149,16 @@ def test_every_license_wording_is_found_inside_text(spark):
     assert all(r.doc_id < len(licenses.NOTICES) for r in found)
 
 
+def test_licenses_are_named_by_their_most_specific_notice(spark):
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    expected = {gnu.format("Lesser ", 3): "LGPL-3.0", gnu.format("Affero ", 3): "AGPL-3.0", gnu.format("Lesser ", 2.1): "LGPL-2.1",
+                gnu.format("", 2): "GPL-2.0", "This is licensed under the MIT License.": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+                "// SPDX-License-Identifier: ISC": "ISC", "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+                "This is free and unencumbered software released into the public domain.": "Unlicense", "available under CC0 1.0": "CC0-1.0"}
+    found = licenses.find_licenses(docs(spark, list(expected))).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(expected.values()))
+
+
 def test_each_copy_of_a_license_notice_gives_a_row(spark):
     notice = max((wording for _, wording in licenses.NOTICES), key=len)
     rows = spark.createDataFrame([(i, notice) for i in range(60)] + [(60, f"{notice}. {notice}")], "doc_id long, text string").coalesce(1)
