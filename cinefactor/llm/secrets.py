@@ -1,7 +1,8 @@
-"""Credentials in texts: long random-looking strings, with false positives removed by a random forest.
+"""Credentials in texts: random-looking strings, with false positives removed by a random forest.
 
-Every unbroken run of 16 or more letters, digits and ``+/_-`` is a candidate. The
-forest sees how long it is, how often it changes between kinds of characters, how
+Every unbroken run of 16 or more letters, digits and ``+/_-`` is a candidate, and
+so are values of 4 or more characters of any kind that are assigned to a credential
+word, and passwords in URLs. The forest sees how long it is, how often it changes between kinds of characters, how
 much of it ordinary words make up, whether the path looks like test data, and
 what the neighbouring words are. It learns from labelled findings; where none are
 given, from findings whose form and surroundings leave no doubt. All steps are
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from cinefactor.llm.storage import stored
 
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
-CREDENTIAL_WORDS = "(?i)token|secret|passw|passphrase|credential|bearer|auth|(api|access|private|secret)[_-]?key"
+CREDENTIAL_NAMES = "token|secret|passw|pwd|passphrase|credential|bearer|auth|(?:api|access|private|secret)[_-]?key"
+CREDENTIAL_WORDS = f"(?i){CREDENTIAL_NAMES}|://[^/\\s:@]*:$"
+NAME = f"(?i)(?:{CREDENTIAL_NAMES})[\\w-]*[\"'\\]]*\\s*"
+# A quoted value ends at its quote, another one before closing punctuation or the next parameter.
+ASSIGNED = (NAME + "(?::=|=>|[:=]+)\\s*[\"']?((?<=\")[^\\s\"]{4,}|(?<=')[^\\s']{4,}"
+            "|(?<![\"'])[^\\s\"'=:]\\S{3,}?(?=[,;.)\\]}]*(?:\\s|$)|&[\\w-]+=))")
+URL_PASSWORD = "://[^/\\s:@]*:([^\\s/]+)@"
 TEST_PATHS = "(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|docs?|mocks?)([/_.-]|$)"
 FEATURES = ["length", "transitions", "digits", "dictionary", "test_path", "credential_word", "assigned"]
 
@@ -34,18 +41,28 @@ def common_words(texts: DataFrame, text_col: str = "text", size: int = 300) -> l
 def candidates(texts: DataFrame, id_col: str, text_col: str, path_col: str | None) -> DataFrame:
     """``id, path, position, candidate, before, after``: candidates with two words before and one after them."""
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    words = texts.where(F.col(text_col).rlike(CANDIDATE)).select(
+    text = F.col(text_col)
+    words = texts.where(text.rlike(CANDIDATE) | text.rlike(ASSIGNED) | text.rlike(URL_PASSWORD)).select(
         F.col(id_col).alias("id"), path.alias("path"), F.split(text_col, r"\s+").alias("words"))
-    places = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
+
+    def possible(w: Column, i: Column) -> Column:
+        last = F.coalesce(F.get("words", i - 1), F.lit(""))
+        return ((F.length(w) >= 16) & w.rlike(CANDIDATE)) | w.rlike("[:=]") | last.rlike("[:=]>?$")
+
+    places = F.filter(F.transform("words", lambda w, i: F.when(possible(w, i), i)), lambda i: i.isNotNull())
     found = words.withColumn("position", F.explode(places))
 
     def word(shift: int) -> Column:
         return F.coalesce(F.get("words", F.col("position") + shift), F.lit(""))
 
-    here = word(0)
-    return found.select("id", "path", "position", F.explode(F.regexp_extract_all(here, F.lit(f"({CANDIDATE})"))).alias("candidate"),
-                        F.concat_ws(" ", word(-2), word(-1), F.regexp_extract(here, f"^(.*?){CANDIDATE}", 1)).alias("before"),
-                        word(1).alias("after"))
+    found = found.select("id", "path", "position", word(0).alias("here"), word(1).alias("after"),
+                         F.concat_ws(" ", word(-2), word(-1), F.lit("")).alias("lead"))
+    name = F.regexp_extract("lead", f"({NAME}(?::=|=>|[:=]+)?\\s*)$", 1)
+    values = F.concat(F.regexp_extract_all(F.concat(name, "here"), F.lit(ASSIGNED)), F.regexp_extract_all("here", F.lit(URL_PASSWORD)))
+    found = found.withColumn("values", values).withColumn("runs", F.regexp_extract_all("here", F.lit(f"({CANDIDATE})")))
+    others = F.filter("runs", lambda run: ~F.exists("values", lambda value: F.contains(value, run)))
+    return found.withColumn("candidate", F.explode(F.concat(F.array_distinct("values"), others))).select(
+        "id", "path", "position", "candidate", F.concat("lead", F.expr("substring_index(here, candidate, 1)")).alias("before"), "after")
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -80,10 +97,18 @@ def _clear_examples(found: DataFrame) -> DataFrame:
     """A few generated candidates of either label, so that both are known whatever the texts hold."""
     number = found.sparkSession.range(40)
     digest = F.sha2(F.col("id").cast("string"), 256)
-    secret = number.select(F.substring(digest, 1, 40).alias("candidate"), F.lit('token = "').alias("before"), F.lit(1.0).alias("label"))
-    words = number.select(F.translate(F.substring(digest, 1, 18), "0123456789", "ghijklmnop").alias("candidate"),
-                          F.lit("").alias("before"), F.lit(0.0).alias("label"))
-    return secret.unionByName(words).withColumn("path", F.lit(None).cast("string"))
+    letters = F.translate(digest, "0123456789", "ghijklmnop")
+
+    def examples(candidate: Column, before: str, label: float) -> DataFrame:
+        return number.select(candidate.alias("candidate"), F.lit(before).alias("before"), F.lit(label).alias("label"))
+
+    short = F.concat(F.upper(F.substring(letters, 1, 1)), F.substring(digest, 2, 5), F.lit("!7"), F.substring(letters, 9, 3))
+    found = examples(F.substring(digest, 1, 40), 'token = "', 1.0).unionByName(examples(F.substring(letters, 1, 18), "", 0.0))
+    for before in ('password = "', "db://user:"):
+        found = found.unionByName(examples(short, before, 1.0))
+    found = found.unionByName(examples(F.expr("substring(translate(sha2(cast(id as string), 256), '0123456789', 'ghijklmnop'), 1, 4 + id % 8)"),
+                                       "the password: ", 0.0))
+    return found.withColumn("path", F.lit(None).cast("string"))
 
 
 def train_filter(findings: DataFrame, per_label: int = 20_000, seed: int = 7) -> RandomForestClassificationModel:

@@ -188,6 +188,15 @@ def test_secrets_are_told_from_long_words_and_numbers(spark):
     assert [(r.doc_id, r.secret_sha256) for r in found] == [(0, hashlib.sha256(key.encode()).hexdigest())]
 
 
+def test_short_passwords_in_settings_and_urls_are_found(spark):
+    # All credentials here are made up for the test.
+    texts = {'password = "S3cure!Pass"': "S3cure!Pass", "postgres://app:x9$Kq2!z@db.example/main": "x9$Kq2!z", "DB_PASSWORD=t0p#Secr3t;": "t0p#Secr3t",
+             "the password: nobody knows it": None, "see http://example.org:8080/a": None}
+    found = secrets.find_secrets(docs(spark, [f"{prose(i, 20)} {t} {prose(i + 9, 20)}" for i, t in enumerate(texts)])).collect()
+    assert sorted((r.doc_id, r.secret_sha256) for r in found) == [
+        (i, hashlib.sha256(s.encode()).hexdigest()) for i, s in enumerate(texts.values()) if s]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, ODD).limit(0)
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
