@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefactor.llm import boilerplate, bpe, contamination, jaccard, licenses, pii, quality, secrets, vector_search, warc
+from cinefactor.llm import boilerplate, bpe, contamination, infill, jaccard, licenses, pii, quality, secrets, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,10 @@ def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pages written as web archives and read back: size, digest and kind of each record."""
     archive = warc.write_pages(_table(spark, base_dir, "pages"))
     return warc.read_pages(spark, archive)
+
+
+def infilling_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document cut for infilling: form, lengths, and digests of the example and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_table(spark, base_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
