@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefactor.llm import boilerplate, bpe, contamination, infill, jaccard, licenses, pii, quality, secrets, vector_search, warc
+from cinefactor.llm import boilerplate, bpe, chosen_path, contamination, infill, jaccard, licenses, pii, quality, secrets, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def infilling_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     made = infill.fill_in_middle(_table(spark, base_dir, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(infill.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one of each group to keep."""
+    return chosen_path.near_duplicates(_table(spark, base_dir, "documents"), k=3, percent=85)
