@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefactor.functions.columns import dot
-from cinefactor.operators import profile, recommend, training
+from cinefactor.operators import least_squares, profile, recommend, training
 from cinefactor.operators.ingest import ingest_rating_files
 from cinefactor.operators.similarity import co_rated_movie_pairs
 from cinefactor.plans import job, modeling
@@ -101,8 +101,7 @@ def test_a_resumed_search_fits_only_what_is_missing(spark, data_root, scratch, m
     def fail(*args, **kwargs):
         raise AssertionError("nothing is left to fit")
 
-    monkeypatch.setattr(training, "train_als", fail)
-    monkeypatch.setattr(training, "train_als_normal_equations", fail)
+    monkeypatch.setattr(least_squares, "fit_pairs", fail)
     again = sorted(map(tuple, modeling.resume_model_tuning(spark, scratch, log).collect()))
     assert [r[:6] for r in again] == [r[:6] for r in first]
 
