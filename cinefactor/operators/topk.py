@@ -58,7 +58,7 @@ def _top_k_rows(scores: np.ndarray, k: int):
 
 
 def _make_block_function(k: int, cosine: bool, exclude_self: bool, use_groups: bool, final: bool,
-                         chunk_rows: int, rank: int):
+                         chunk_rows: int, rank: int, decimals: int | None):
     feature_cols = [f"f{i}" for i in range(rank)]
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -104,7 +104,8 @@ def _make_block_function(k: int, cosine: bool, exclude_self: bool, use_groups: b
                 for row, groups in frame.groupby("r")["g"]:
                     mask[row] = np.isin(target_groups, groups.to_numpy())
                 scores[~mask] = -np.inf
-            rows, cols, vals = _top_k_rows(scores, k)
+            rows, cols, _ = _top_k_rows(scores if decimals is None else np.round(scores, decimals), k)
+            vals = scores[rows, cols]
             piece = pd.DataFrame({"qid": qids[rows], "tid": tids[cols], "score": vals})
             if final:
                 starts = np.searchsorted(rows, rows, side="left")
@@ -122,14 +123,15 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
                  exclude: DataFrame | None = None, allowed: DataFrame | None = None,
                  cosine: bool = False, exclude_self: bool = False,
                  query_block_rows: int = 4096, target_block_rows: int = 16384, chunk_rows: int = 512,
-                 min_groups: int | None = None) -> DataFrame:
+                 min_groups: int | None = None, decimals: int | None = None) -> DataFrame:
     """Best ``k`` targets per query by dot product (or cosine), ties by target id.
 
     queries: ``(id, features)``; targets: ``(id, features)`` plus ``grp bigint``
     when ``allowed`` is given. exclude: ``(query_id, target_id)`` pairs never
     to return. allowed: ``(query_id, grp)``; a query may then only receive
     targets whose ``grp`` it lists. Returns ``(query_col, position, target_col,
-    score)`` with positions from 1.
+    score)`` with positions from 1. With ``decimals``, scores equal to that many
+    decimals count as ties; they are returned as they are.
 
     One job counts both sides to size the blocks; no data is collected to
     the driver. Blocks hold at most ``query_block_rows`` queries
@@ -192,12 +194,13 @@ def top_k_by_dot(queries: DataFrame, targets: DataFrame, k: int, *,
     left = left.withColumn("qb", _block_of("qid", q_blocks))
 
     final = t_blocks == 1
-    fn = _make_block_function(k, cosine, exclude_self, use_groups, final, chunk_rows, rank)
+    fn = _make_block_function(k, cosine, exclude_self, use_groups, final, chunk_rows, rank, decimals)
     out_schema = "qid bigint, tid bigint, score double, position bigint"
     per_block = (left.groupBy("qb", "tb").cogroup(tgt.groupBy("qb", "tb"))
                  .applyInPandas(fn, schema=out_schema))
     if not final:
-        order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("tid"))
+        ranked = F.col("score") if decimals is None else F.round("score", decimals)
+        order = Window.partitionBy("qid").orderBy(ranked.desc(), F.col("tid"))
         per_block = (per_block.withColumn("position", F.row_number().over(order))
                      .where(F.col("position") <= k))
     return per_block.select(F.col("qid").alias(query_col), F.col("position").cast("int").alias("position"),

@@ -31,9 +31,13 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"{_PREFIX}{version:08d}")
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
     found = versions(spark, root)
-    return os.path.join(root, f"{_PREFIX}{found[-1]:08d}") if found else None
+    return version_path(root, found[-1]) if found else None
 
 
 def read_current(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame | None:
@@ -45,6 +49,6 @@ def read_current(spark: SparkSession, root: str, initial: DataFrame | None = Non
 def write_next(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version and return its folder."""
     found = versions(df.sparkSession, root)
-    path = os.path.join(root, f"{_PREFIX}{(found[-1] + 1 if found else 1):08d}")
+    path = version_path(root, found[-1] + 1 if found else 1)
     df.write.mode("overwrite").parquet(path)
     return path
