@@ -4,8 +4,8 @@ The merges of a word are speculated and then verified. Greedy longest match
 proposes tokens. A proposal is the true encoding exactly when no merge rule could
 ever have joined two neighbouring tokens across their boundary, and that test is
 a table lookup, done with numpy for all pairs of all new words at once. Only
-words that fail it are merged rule by rule. Each task remembers the words it has
-seen, so a frequent word is encoded once.
+words that fail it are merged rule by rule. Each Python worker remembers recent
+words over all its tasks, so a frequent word is encoded once.
 
 The vocabulary file is a ``tokenizers`` JSON file with a BPE model whose tokens
 end words with a suffix, lower-casing, and white space that separates words.
@@ -18,7 +18,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 
 from cinefactor.llm.words import once_per_process
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_BYTES = 96 << 20
+ENTRY_BYTES = 400
 MAX_DEPTH = 24
 _NEVER = np.int64(1 << 60)
 
@@ -207,25 +208,33 @@ class Vocabulary:
 _GAPS = regex.compile(r"\p{White_Space}+")
 
 
+def _entry_bytes(text: str, pair: tuple[str, str]) -> int:
+    return ENTRY_BYTES + len(text) + len(pair[0]) + len(pair[1])
+
+
 class Encoder:
     """Encodes texts and keeps what recent words, and runs of text between white space, gave.
 
     What is kept is a pair: the token ids joined by spaces, and the token strings joined by spaces.
+    Once that takes about ``REMEMBERED_BYTES``, the older half is forgotten.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.words: dict[str, tuple[str, str]] = {}
         self.chunks: dict[str, tuple[str, str]] = {}
+        self.size = 0
+
+    def _forget(self) -> None:
+        self.words, self.chunks = (dict(islice(kept.items(), len(kept) // 2, None)) for kept in (self.words, self.chunks))
+        self.size = sum(_entry_bytes(text, pair) for kept in (self.words, self.chunks) for text, pair in kept.items())
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """Per text, its token ids and its token strings, as above; the latter is the decoded text."""
         for at in range(0, len(texts), 256):
             split = [self._chunks(t) for t in texts[at:at + 256]]
-            if len(self.chunks) > REMEMBERED_WORDS:
-                self.chunks = {}
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words = {}
+            if self.size > REMEMBERED_BYTES:
+                self._forget()
             self._learn(set().union(*split).difference(self.chunks))
             known = self.chunks.__getitem__
             for chunks in split:
@@ -242,11 +251,13 @@ class Encoder:
         for word in new:
             ids = [special[word]] if word in special else next(tokens)
             known[word] = " ".join(map(str, ids)), " ".join([strings[i] for i in ids])
+            self.size += _entry_bytes(word, known[word])
         for chunk, words in parts.items():
             if len(words) == 1:
                 self.chunks[chunk] = known[words[0]]
             else:
                 self.chunks[chunk] = " ".join([known[w][0] for w in words]), " ".join([known[w][1] for w in words])
+            self.size += _entry_bytes(chunk, self.chunks[chunk])
 
     @staticmethod
     def _chunks(text: str) -> list[str]:
@@ -270,7 +281,7 @@ def encode_and_decode(texts: DataFrame, vocabulary_path: str, id_col: str = "doc
     key = "bpe " + hashlib.sha256(spec.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(once_per_process(key, lambda: Vocabulary(spec)))
+        encoder = once_per_process(key, lambda: Encoder(Vocabulary(spec)))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
