@@ -35,17 +35,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one is kept. Rows without an id stay.
+    Rows are told apart by id and text, so a repeated id costs no text that stands
+    nowhere else. Of rows that are equal in both, one is kept; of different
+    texts of a group under its smallest id, the one with the smallest hash.
+    Rows without an id stay.
     """
-    groups = jaccard.near_duplicates(docs, k=5, percent=80).where("doc_id is not null")
-    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first_id"))
-    ids = stored(ids.where("rows > 1 or first_id != doc_id"), "duplicates")
-    kept = drop_matching(docs, F.col("doc_id"), ids, "doc_id")
-    again = ids.where("first_id = doc_id")
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    row = F.struct("doc_id", text_hash.alias("text_hash"))
+    named = docs.where("doc_id is not null").select(row.alias("row"), "text")
+    groups = jaccard.near_duplicates(named, k=5, percent=80, id_col="row")
+    rows = groups.groupBy("row").agg(F.count("*").alias("copies"), F.min("component_id").alias("first"))
+    rows = stored(rows.where("copies > 1 or first != row").select(
+        F.xxhash64("row.doc_id", "row.text_hash").alias("row_hash"), (F.col("first") == F.col("row")).alias("stays")), "duplicates")
+    row_hash = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", text_hash))
+    kept = drop_matching(docs, row_hash, rows, "row_hash")
+    again = rows.where("stays")
     if not again.isEmpty():
-        kept = kept.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        copies = docs.withColumn("row_hash", row_hash).join(again, "row_hash", "left_semi").dropDuplicates(["row_hash"])
+        kept = kept.unionByName(copies.select(*docs.columns))
     return kept.select(*docs.columns)
 
 
