@@ -7,9 +7,14 @@ large d may be depends on the sizes of the sets, hence a number of segments per
 size band, and joining documents on equal segments finds every pair at or above
 the threshold.
 
+Texts that only have a passage in common share segments too. A set therefore
+joins on its d + 1 rarest segments alone: of the segments that two similar sets
+share, the rarest is among those of both. Most sets have more than d segments
+that no other set has, and drop out at once.
+
 Large groups of copies share segments among all their members. Pairs are
-therefore never listed: documents that share segments form families, a family is
-cut into blocks, and a task compares two blocks. There a short parity sketch of
+therefore never listed: documents that meet form families, a family is cut into
+blocks, and a task compares two blocks. There a short parity sketch of
 one bit per shingle comes first: its Hamming distance never exceeds the true
 number of differing shingles, so most pairs need no look at the sets. A task
 returns only as many links as it needs to connect what is linked.
@@ -25,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefactor.llm.bitmap import Bitmap
@@ -45,9 +50,8 @@ class Bands:
     """Size bands, and the segments in which sets of a band are compared.
 
     Segments with fewer than ``STRONG`` shingles say little: texts with nothing
-    but a common phrase in common share them. There are enough segments that a
-    set has more strong ones than it may differ in, so these suffice. A set for
-    which that does not hold uses all its segments, the empty ones included.
+    but a common phrase in common share them. A set does without them where it
+    has more strong ones than it may differ in.
     """
 
     def __init__(self, percent: int):
@@ -66,29 +70,33 @@ class Bands:
         own = bisect.bisect_right(self.lows, size) - 1
         return [band for band in range(own + 1) if 100 * (self.lows[band + 1] - 1) >= self.percent * size]
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One key per segment to compare; equal keys mean an equal segment of the same band."""
+    def keys(self, shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """Group number, how many keys the set joins on, and all its keys, for each group of segments.
+
+        Equal keys mean an equal segment of the same group. A band has a group of
+        strong segments and, for sets that need them, one of weak ones. Strong
+        ones count as rarer, so a set with too few joins on all of them.
+        """
         total = np.zeros(len(shingles) + 1, np.uint64)
         np.bitwise_xor.accumulate(shingles, out=total[1:])
-        out = [shingles[:0]]
+        out = []
         for band in self.of(len(shingles)):
             top = self.lows[band + 1] - 1
-            most = self.differing(min(len(shingles), top))
-            if most < 1:
+            needed = int(self.differing(min(len(shingles), top))) + 1
+            if needed < 2:
                 continue
             count = math.ceil(SPARE_SEGMENTS * (self.differing(top) + 1)) + 3
             if count not in self.borders:
                 self.borders[count] = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
             at = np.concatenate(([0], np.searchsorted(shingles, self.borders[count]), [len(shingles)]))
-            mean = len(shingles) / count
-            # Larger sets look at no fewer segments, so a similar pair has those of its smaller set in common.
-            looked_at = count if len(shingles) > top else min(count, math.ceil(1.05 * (most + 1) / (1 - math.exp(-mean) * (1 + mean))) + 3)
-            chosen = np.flatnonzero(np.diff(at[:looked_at + 1]) >= STRONG)
-            if len(chosen) <= most:
-                chosen = np.arange(count)
-            place = chosen.astype(np.uint64) + np.uint64(band << 40)
-            out.append(mix((total[at[chosen + 1]] ^ total[at[chosen]]) + mix(place)))
-        return np.concatenate(out)
+            place = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
+            keys = mix((total[at[1:]] ^ total[at[:-1]]) + mix(place))
+            strong = np.diff(at) >= STRONG
+            found = int(np.count_nonzero(strong))
+            out.append((2 * band, needed, keys[strong]))
+            if found < needed:
+                out.append((2 * band + 1, needed - found, keys[~strong]))
+        return out
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -97,28 +105,35 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``doc_id, row_key`` with the id, size and segment keys of each text's shingle set."""
-    names = ["doc_id", "row_key", "node", "n_shingles", "keys"]
+    """``doc_id, row_key`` with the id and size of each text's shingle set, and its segment keys by group."""
+    names = ["doc_id", "row_key", "node", "n_shingles", "groups", "needed", "lengths", "keys"]
+
+    def lists(parts: list[list], kind: pa.DataType) -> pa.Array:
+        return pa.array(parts, pa.list_(kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
             for words in word_chunks(batch.column(2)):
-                nodes, sizes, keys = [], [], []
+                nodes, sizes, found = [], [], []
                 for shingles in shingle_sets(words, k):
                     nodes.append(set_id(shingles))
                     sizes.append(len(shingles))
-                    keys.append(bands.keys(shingles))
+                    found.append(bands.keys(shingles))
+                keys = [np.concatenate([g[2] for g in of]) if of else np.zeros(0, np.uint64) for of in found]
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
                 part = batch.slice(words.row, len(words))
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                    lists([[g[0] for g in of] for of in found], pa.int32()), lists([[g[1] for g in of] for of in found], pa.int32()),
+                    lists([[len(g[2]) for g in of] for of in found], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.selectExpr("doc_id", ROW_KEY, "text").mapInArrow(
-        run, f"doc_id {kind}, row_key bigint, node bigint, n_shingles bigint, keys array<bigint>")
+        run, f"doc_id {kind}, row_key bigint, node bigint, n_shingles bigint, groups array<int>, needed array<int>, "
+             "lengths array<int>, keys array<bigint>")
 
 
 def _sets(texts: DataFrame, wanted: Bitmap, k: int) -> DataFrame:
@@ -136,27 +151,43 @@ def _sets(texts: DataFrame, wanted: Bitmap, k: int) -> DataFrame:
     return texts.selectExpr(ROW_KEY, "text").mapInArrow(run, "row_key bigint, shingles binary")
 
 
-def _keys_in(sketches: DataFrame, shared: Bitmap) -> DataFrame:
-    """``node, key`` of the segment keys that the filter lets pass."""
+def _open_keys(sketches: DataFrame, shared: Bitmap) -> DataFrame:
+    """``node, group, room, key``: the keys that others may have, of sets that still need some.
+
+    Keys of one set alone are the rarest, so they come first among those needed;
+    ``room`` says how many more the set joins on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(1)
-            flat = keys.flatten().to_numpy()
-            node = np.repeat(batch.column(0).to_numpy(), keys.value_lengths().to_numpy())
+            node, groups, needed, lengths, keys = batch.columns
+            per_row = groups.value_lengths().to_numpy()
+            lengths, flat = lengths.flatten().to_numpy(), keys.flatten().to_numpy()
             passing = shared.may_hold(flat)
-            yield pa.RecordBatch.from_arrays([pa.array(node[passing]), pa.array(flat[passing])], ["node", "key"])
+            place = np.repeat(np.arange(len(lengths)), lengths)
+            room = needed.flatten().to_numpy() - np.bincount(place[~passing], minlength=len(lengths))
+            chosen = passing & (room[place] > 0)
+            place = place[chosen]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(node.to_numpy(), per_row)[place]), pa.array(groups.flatten().to_numpy()[place]),
+                pa.array(room[place].astype(np.int32)), pa.array(flat[chosen])], ["node", "group", "room", "key"])
 
-    return sketches.select("node", "keys").mapInArrow(run, "node bigint, key bigint")
+    return sketches.select("node", "groups", "needed", "lengths", "keys").mapInArrow(
+        run, "node bigint, group int, room int, key bigint")
 
 
 def _families(sketches: DataFrame) -> DataFrame:
-    """``node, component`` of shingle sets that share segments, directly or through others."""
+    """``node, component`` of shingle sets that meet in one of their rarest segments, directly or through others."""
     keys = sketches.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = stored(shared.select("key", "least"), "shared-segments")
-    meeting = _keys_in(sketches, Bitmap.of(shared, "key")).join(shared, "key")
-    return connected_components(meeting.where("node != least").select("node", "least").distinct(), "node", "least")
+    shared = stored(shared.select("key"), "shared-segments")
+    open_keys = stored(_open_keys(sketches, Bitmap.of(shared, "key")).distinct(), "open-segments")
+    rarest = Window.partitionBy("node", "group").orderBy("sets", "key")
+    joined = open_keys.join(open_keys.groupBy("key").agg(F.count("*").alias("sets")), "key").withColumn(
+        "place", F.row_number().over(rarest)).where("place <= room and sets > 1")
+    joined = stored(joined.select("node", "key"), "joined-segments")
+    least = joined.groupBy("key").agg(F.min("node").alias("least"))
+    return connected_components(joined.join(least, "key").where("node != least").select("node", "least").distinct(), "node", "least")
 
 
 def _blocks(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
