@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinefactor.functions.columns import SECONDS_PER_DAY, utc_date, utc_month
+from cinefactor.functions.order import numbered
 from cinefactor.functions.parsing import catalog_line_columns, fail_on_reason, rating_line_columns
+from cinefactor.operators.catalog import dedupe_catalog
 from cinefactor.sources.files import path_exists
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
@@ -208,6 +210,31 @@ def apply_parsed_catalog_updates(movies: DataFrame, updates: DataFrame) -> DataF
     return latest.unionByName(base.join(latest.select("movie_id"), "movie_id", "left_anti"))
 
 
+def catalog_change_history(movies: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every change of a movie's title or genres by the update lines, with the version it replaced.
+
+    Lines apply by file name, then line number, to the greatest (title, genres)
+    of the movie's catalog rows. Malformed lines and lines that repeat the
+    version in force give no row. All lines are put in one order over many
+    tasks, so a movie with very many updates does not fill one.
+    """
+    updates = parse_catalog_lines(lines).where(F.col("reason").isNull()).select("movie_id", "file_name", "line_no", "title", "genres")
+    base = dedupe_catalog(movies).join(updates.select("movie_id"), "movie_id", "left_semi").select(
+        "movie_id", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "title", "genres")
+    versions = numbered(updates.unionByName(base), ["movie_id", "file_name", "line_no", "title", "genres"])
+    before = versions.select((F.col("number") + 1).alias("number"), F.col("movie_id").alias("previous_id"),
+                             F.col("title").alias("previous_title"), F.col("genres").alias("previous_genres"))
+    known = F.col("previous_id").eqNullSafe(F.col("movie_id"))
+    changes = versions.join(before, "number", "left").where(F.col("file_name").isNotNull()).select(
+        *versions.columns, *[F.when(known, F.col(c)).alias(c) for c in ("previous_title", "previous_genres")])
+    changes = changes.where(~(F.col("title").eqNullSafe(F.col("previous_title")) & F.col("genres").eqNullSafe(F.col("previous_genres"))))
+    changes = numbered(changes.drop("number"), ["movie_id", "file_name", "line_no", "title", "genres"])
+    first = changes.groupBy("movie_id").agg(F.min("number").alias("first"))
+    return changes.join(first, "movie_id").select(
+        "movie_id", (F.col("number") - F.col("first") + 1).cast("int").alias("change_no"), "file_name", "line_no",
+        "title", "genres", "previous_title", "previous_genres")
+
+
 _WELL_FORMED_SQL = r"""(
   SELECT file_name, line_no, line, p,
          CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS movie_id,
@@ -257,3 +284,17 @@ WITH upd AS (SELECT movie_id, max_by(title, (file_name, line_no)) AS title,
 base AS (SELECT movie_id, max_by(title, (title, genres)) AS title, max_by(genres, (title, genres)) AS genres
          FROM movies GROUP BY movie_id)
 SELECT * FROM upd UNION ALL SELECT * FROM base WHERE movie_id NOT IN (SELECT movie_id FROM upd)"""
+
+
+CATALOG_CHANGE_HISTORY_SQL = f"""
+WITH lines AS (SELECT movie_id, file_name, line_no, title, genres FROM {_CATALOG_WELL_FORMED_SQL}),
+versions AS (
+  SELECT * FROM lines UNION ALL
+  SELECT movie_id, NULL, NULL, max_by(title, (title, genres)), max_by(genres, (title, genres))
+  FROM movies WHERE movie_id IN (SELECT movie_id FROM lines) GROUP BY movie_id),
+paired AS (
+  SELECT *, lag(title) OVER o AS previous_title, lag(genres) OVER o AS previous_genres
+  FROM versions WINDOW o AS (PARTITION BY movie_id ORDER BY file_name NULLS FIRST, line_no, title, genres))
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY file_name, line_no, title, genres) AS INTEGER) AS change_no,
+       file_name, line_no, title, genres, previous_title, previous_genres
+FROM paired WHERE file_name IS NOT NULL AND (title, genres) IS DISTINCT FROM (previous_title, previous_genres)"""

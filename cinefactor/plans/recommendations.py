@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefactor.operators import explain, similarity
 from cinefactor.operators import recommend as rec
-from cinefactor.operators import similarity
 from cinefactor.operators.catalog import dedupe_catalog
 from cinefactor.operators.splits import requesting_users
 from cinefactor.session import work_dir
@@ -166,3 +166,10 @@ def request_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per status ('served', 'zero_k', 'no_vector', 'no_history') with distinct users."""
     return rec.request_coverage_report(t.rec_requests(spark, base_dir), t.ratings(spark, base_dir),
                                        t.user_vectors(spark, base_dir))
+
+
+def explain_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each requesting user's 20 best movies, the movie they liked that it most resembles."""
+    ratings, catalog, uv, mv = _inputs(spark, base_dir)
+    recs = rec.recommend_top_k(ratings, catalog, uv, mv, requesting_users(t.rec_requests(spark, base_dir)), k=rec.SHOWN)
+    return explain.explain_recommendations(recs, ratings, catalog, mv)

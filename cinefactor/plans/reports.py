@@ -183,3 +183,8 @@ def rmse_by_rating_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test error of the stored model per actual rating value."""
     return scoring.rmse_by_rating_value(t.ratings(spark, base_dir), t.user_vectors(spark, base_dir),
                                         t.movie_vectors(spark, base_dir))
+
+
+def tuning_run_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the winning setting or its error changed from one complete tuning run to the next."""
+    return tuning_log.tuning_run_regression(t.tuning_trials(spark, base_dir))
