@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefactor.operators import explain, similarity
+from cinefactor.operators import audience, explain, outcomes, similarity
 from cinefactor.operators import recommend as rec
 from cinefactor.operators.catalog import dedupe_catalog
 from cinefactor.operators.splits import requesting_users
@@ -173,3 +173,15 @@ def explain_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings, catalog, uv, mv = _inputs(spark, base_dir)
     recs = rec.recommend_top_k(ratings, catalog, uv, mv, requesting_users(t.rec_requests(spark, base_dir)), k=rec.SHOWN)
     return explain.explain_recommendations(recs, ratings, catalog, mv)
+
+
+def measure_request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's list as of its time, compared with what the user rated afterwards."""
+    return outcomes.request_outcomes(t.rec_requests(spark, base_dir), *_inputs(spark, base_dir))
+
+
+def find_audience_for_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 users most likely to enjoy each newly announced movie that nobody has rated."""
+    ratings, catalog, uv, mv = _inputs(spark, base_dir)
+    new = audience.newly_announced(t.catalog_lines(spark, base_dir), catalog, ratings, mv.withColumnRenamed("id", "movie_id"))
+    return audience.audience(new, catalog, uv, mv)

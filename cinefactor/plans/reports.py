@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefactor.operators import catalog as cat
-from cinefactor.operators import approx, profile, scoring, splits, tuning_log
+from cinefactor.operators import approx, fairness, profile, scoring, splits, tuning_log
 from cinefactor.session import work_dir
 from cinefactor.sources import tables as t
 
@@ -188,3 +188,8 @@ def rmse_by_rating_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def tuning_run_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the winning setting or its error changed from one complete tuning run to the next."""
     return tuning_log.tuning_run_regression(t.tuning_trials(spark, base_dir))
+
+
+def fair_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating levels of movies, corrected for generous raters, and of users, corrected for the movies they chose."""
+    return fairness.fair_levels(t.ratings(spark, base_dir))
