@@ -121,12 +121,14 @@ def reliable_patterns(places: DataFrame, turns: int = 3, min_names: int = 5, min
     """``pattern`` whose identifiers are personal data, by turns of scoring patterns and identifiers.
 
     ``places`` has ``pattern, name, seed``. A pattern needs ``min_names``
-    different identifiers, and scores their mean; a known identifier scores 1,
-    another as its best pattern did in the turn before if that reached ``min_score``.
+    different identifiers, and scores their mean. A known identifier scores 1,
+    another as the best pattern it stood in did in the turn before. Patterns count
+    from a share of ``min_score`` that rises to the whole with the last turn. All
+    patterns take part in every turn, so identifiers found in one turn can make a
+    pattern reliable that no known identifier stands in.
     """
     graph = places.groupBy("pattern", "name").agg(F.max("seed").alias("seed"))
-    wide = graph.groupBy("pattern").agg(F.count("*").alias("names"), F.count_if("seed").alias("seeds")).where(
-        (F.col("names") >= min_names) & (F.col("seeds") > 0))
+    wide = graph.groupBy("pattern").agg(F.count("*").alias("names")).where(F.col("names") >= min_names)
     graph = stored(graph.join(wide.select("pattern"), "pattern"), "pattern-graph")
     names = graph.groupBy("name").agg(F.max(F.col("seed").cast("double")).alias("value"))
     for turn in range(turns):

@@ -181,6 +181,45 @@ def test_context_of_known_data_reveals_unknown_identifiers(spark):
     assert not any(found[i] for i in range(45, 65))
 
 
+def test_discovered_identifiers_reveal_further_ones(spark):
+    # Made-up names: the last stands only beside "ticket owner", where no known form of personal data occurs.
+    texts = [f"{prose(i, 5)} reach me at user{i}@mail.example thanks" for i in range(60)]
+    texts += [f"{prose(i, 5)} {place} handle-{i}77x thanks" for i in range(9) for place in ("reach me at", "ticket owner")]
+    texts += [f"{prose(1, 5)} ticket owner handle-z99x thanks", f"{prose(2, 5)} part no. handle-z98x thanks"]
+    found = {r.doc_id: r.t for r in pii.find_personal_data(docs(spark, texts)).select("doc_id", pii.spans_as_text(F.col("spans")).alias("t")).collect()}
+    assert found[78].startswith("id:") and not found[79]
+
+
+def test_known_forms_equal_plain_patterns_on_random_strings():
+    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def holds(kind, match):
+        digits = [int(c) for c in match if c in "0123456789"]
+        if kind == 1:
+            return all(int(part) <= 255 for part in match.split("."))
+        if kind == 2:
+            return 12 <= len(digits) <= 19 and sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(digits[::-1])) % 10 == 0
+        return kind == 0 or 9 <= len(digits) <= 15
+
+    pick = random.Random(5)
+    for alphabet in ("a1@.-", "0125. ", "0123456789 -", "+12 ().-", "a@.+0123456789 -(\u0661\u00e9"):
+        for _ in range(4000):
+            text = "".join(pick.choices(alphabet, k=pick.randrange(60)))
+            wanted = [(m.start(), kind, m.end()) for kind, p in enumerate(plain) for m in re.finditer(p, text) if holds(kind, m[0])]
+            assert pii.known_spans(text) == sorted(wanted), text
+
+
+def test_dictionaries_hold_whole_excerpts_within_their_size(spark):
+    texts = docs(spark, [prose(i, 80) for i in range(40)])
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    for size in (0, 2000, 1 << 20):
+        model = quality.train_quality_model(texts, labels, dictionary_bytes=size)
+        whole = {prose(i, 80) for i in range(40)}
+        for text in model.texts:
+            assert len(text) <= size and set(text.decode().split("\n")) - {""} <= whole
+
+
 def test_secrets_are_told_from_long_words_and_numbers(spark):
     key = hashlib.sha1(b"made up for the test").hexdigest()
     texts = [f'{prose(1, 20)} token = "{key}" {prose(2, 20)}', prose(3, 20) + " incomprehensibilities 4111111111111111", *ODD]
