@@ -93,18 +93,23 @@ def _excerpt(text: str, order: int) -> str:
     return text[start:start + EXCERPT_CHARS]
 
 
-def _fit(sample: pd.DataFrame) -> QualityModel:
-    """Fill dictionaries from every other text of each class and calibrate on the rest."""
-    sample = sample.sort_values(["quality", "order", "text"])
+def _fit(sample: pd.DataFrame, dictionary_bytes: int) -> QualityModel:
+    """Fill the dictionaries from every other text of each class, as far as whole excerpts fit, and calibrate on all others."""
+    sample = sample.sort_values(["quality", "order", "text"]).reset_index(drop=True)
     halves = sample.groupby("quality").cumcount() % 2
-    taught, held = sample[halves == 0], sample[halves == 1]
     seen = Counter(line for text in sample["text"] for line in set(text.split("\n")))
-    content = []
+    content, taught = [], []
     for quality in (0, 1):
-        rows = taught[taught["quality"] == quality]
-        lines = [line for t, o in zip(rows["text"], rows["order"]) for line in _excerpt(t, o).split("\n") if seen[line] <= 1]
-        content.append("\n".join(lines).encode()[:DICTIONARY_BYTES])
+        parts, size = [], 0
+        for i, text, order in sample.loc[(halves == 0) & (sample["quality"] == quality), ["text", "order"]].itertuples():
+            part = "\n".join(line for line in _excerpt(text, order).split("\n") if seen[line] <= 1).encode()
+            if size + len(part) + 1 <= dictionary_bytes:
+                parts.append(part)
+                size += len(part) + 1
+                taught.append(i)
+        content.append(b"\n".join(parts))
     model = QualityModel(*content)
+    held = sample.drop(index=taught)
     held = held if held["quality"].nunique() == 2 else sample
     features = np.array([model.features(t) for t in held["text"]]).reshape(-1, 6)
     if not len(features):
@@ -114,12 +119,15 @@ def _fit(sample: pd.DataFrame) -> QualityModel:
 
 
 def train_quality_model(texts: DataFrame, labels: DataFrame, per_class: int = 1500, id_col: str = "doc_id",
-                        text_col: str = "text") -> QualityModel:
+                        text_col: str = "text", dictionary_bytes: int = DICTIONARY_BYTES) -> QualityModel:
     """Fit a model on texts and their labels, joined by ``id_col``; ``quality`` is 1 for good and 0 for bad.
 
     At most ``per_class`` different texts of either class are used, those with the
     smallest hash, so the sample is random, repeatable and fits one task at any
     corpus size. It is drawn from the hashes, and only the texts drawn are moved.
+    Up to half of them teach the dictionaries, as many excerpts of up to
+    ``EXCERPT_CHARS`` characters as fit whole in ``dictionary_bytes`` a class; the
+    other texts calibrate the score.
     Null texts and other labels are ignored. Without any labelled text every text
     scores the same.
     """
@@ -130,8 +138,8 @@ def train_quality_model(texts: DataFrame, labels: DataFrame, per_class: int = 15
     parts = [labelled.where(F.col("quality") == q).orderBy("order").limit(per_class) for q in (0, 1)]
     sample = texts.join(F.broadcast(parts[0].unionByName(parts[1])), ["id", "order"]).dropDuplicates(["quality", "order"])
     fitted = sample.select("quality", "order", "text", F.lit(1).alias("one")).groupBy("one").applyInPandas(
-        lambda rows: pd.DataFrame({"model": [_fit(rows).to_json()]}), "model string").first()
-    return QualityModel.from_json(fitted[0]) if fitted else _fit(pd.DataFrame({"quality": [], "order": [], "text": []}))
+        lambda rows: pd.DataFrame({"model": [_fit(rows, dictionary_bytes).to_json()]}), "model string").first()
+    return QualityModel.from_json(fitted[0]) if fitted else _fit(pd.DataFrame({"quality": [], "order": [], "text": []}), dictionary_bytes)
 
 
 def score_quality(texts: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
