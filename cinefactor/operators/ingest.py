@@ -15,6 +15,7 @@ from cinefactor.functions.columns import SECONDS_PER_DAY, utc_date, utc_month
 from cinefactor.functions.order import numbered
 from cinefactor.functions.parsing import catalog_line_columns, fail_on_reason, rating_line_columns
 from cinefactor.operators.catalog import dedupe_catalog
+from cinefactor.operators.profile import latest_rating_per_pair
 from cinefactor.sources.files import path_exists
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
@@ -136,6 +137,15 @@ def in_months_of(rows: DataFrame) -> F.Column:
     return dated | F.col("month").isNull() if None in months else dated
 
 
+def append_quarantined(bad: DataFrame, path: str) -> None:
+    """Add malformed lines to the table at ``path``, except those it already lists by file and line number."""
+    key = ["file_name", "line_no"]
+    if path_exists(bad.sparkSession, path):
+        logged = bad.sparkSession.read.parquet(path).select(*key).join(bad.select(*key), key, "left_semi")
+        bad = bad.join(logged, key, "left_anti")
+    bad.write.mode("append").parquet(path)
+
+
 def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str,
                         processed_path: str) -> DataFrame:
     """Append the ratings of newly landed files to a table, quarantining bad lines.
@@ -154,12 +164,7 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, table_path: str,
         lines = lines.join(done, "file_name", "left_anti")
     lines = spread(lines).persist()
     try:
-        bad = quarantine_rating_lines(lines)
-        if path_exists(spark, quarantine_path):
-            logged = spark.read.parquet(quarantine_path).select("file_name", "line_no")
-            bad = bad.join(logged.join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi"),
-                           ["file_name", "line_no"], "left_anti")
-        bad.write.mode("append").parquet(quarantine_path)
+        append_quarantined(quarantine_rating_lines(lines), quarantine_path)
         fresh = distinct_new_ratings(lines).withColumn("month", utc_month("ts")).persist()
         if path_exists(spark, table_path):
             held = (spark.read.schema(INGESTED_TABLE_SCHEMA).parquet(table_path)
@@ -180,10 +185,8 @@ INGESTED_TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigi
 
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:
-    """One row per (user, movie): greatest ts, then greatest rating."""
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
-    return (rows.groupBy("user_id", "movie_id").agg(latest)
-            .select("user_id", "movie_id", F.col("latest.rating").alias("rating"), F.col("latest.ts").alias("ts")))
+    """One row per (user, movie): greatest ts, then greatest rating. Both steps are hash aggregates, so no history is sorted."""
+    return latest_rating_per_pair(rows).select("user_id", "movie_id", "rating", "ts")
 
 
 def merge_ratings_upsert(history: DataFrame, lines: DataFrame) -> DataFrame:

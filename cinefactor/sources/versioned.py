@@ -17,17 +17,18 @@ from cinefactor.sources.files import _fs_path
 _PREFIX = "v="
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
+    """Numbers of the completed folders named ``prefix`` and a number, in order."""
     fs, hpath = _fs_path(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 

@@ -20,7 +20,7 @@ from cinefactor.operators.ingest import (apply_parsed_catalog_updates, latest_pe
                                         parse_rating_lines)
 from cinefactor.sources import versioned
 from cinefactor.sources.tables import schema_ddl
-from cinefactor.streaming.ingest import read_batches, write_batch
+from cinefactor.streaming.ingest import batch_folder, read_batches, write_batch
 
 RATING_UPDATE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 CATALOG_UPDATE_SCHEMA = "movie_id bigint, title string, genres string, file_name string, line_no bigint"
@@ -46,11 +46,24 @@ def start_latest_ratings(spark: SparkSession, landing_dir: str, out_dir: str, ch
                   processing_time)
 
 
+def _current_ratings(spark: SparkSession, out_dir: str, base: DataFrame) -> tuple[DataFrame, int, int]:
+    """Current ratings, how many batches the compacted version covers, and how many are complete.
+
+    A compacted version is numbered by the batches it covers, so only the batches after it are opened.
+    """
+    base_root, updates_root = os.path.join(out_dir, "base"), os.path.join(out_dir, "updates")
+    folded = max(versioned.versions(spark, base_root), default=0)
+    start = spark.read.parquet(versioned.version_path(base_root, folded)) if folded else base
+    rows = start.select("user_id", "movie_id", "rating", "ts")
+    newer = [n for n in versioned.versions(spark, updates_root, "batch_id=") if n >= folded]
+    if newer:
+        rows = rows.unionByName(spark.read.schema(RATING_UPDATE_SCHEMA).parquet(*(batch_folder(updates_root, n) for n in newer)))
+    return latest_per_pair(rows), folded, max(newer, default=folded - 1) + 1
+
+
 def current_ratings(spark: SparkSession, out_dir: str, base: DataFrame) -> DataFrame:
-    """Current rating per (user, movie): ``base`` (or the latest compacted version) merged with the updates."""
-    start = versioned.read_current(spark, os.path.join(out_dir, "base"), initial=base)
-    updates = read_batches(spark, os.path.join(out_dir, "updates"), RATING_UPDATE_SCHEMA)
-    return latest_per_pair(start.select("user_id", "movie_id", "rating", "ts").unionByName(updates))
+    """Current rating per (user, movie): ``base`` (or the latest compacted version) merged with the updates since."""
+    return _current_ratings(spark, out_dir, base)[0]
 
 
 def start_catalog_upserts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str | None = None,
@@ -82,6 +95,11 @@ def current_catalog(spark: SparkSession, out_dir: str, movies: DataFrame) -> Dat
     return apply_parsed_catalog_updates(movies, updates)
 
 
-def compact_ratings(spark: SparkSession, out_dir: str, base: DataFrame) -> str:
-    """Fold the updates into a new base version (the updates stay valid against it)."""
-    return versioned.write_next(current_ratings(spark, out_dir, base), os.path.join(out_dir, "base"))
+def compact_ratings(spark: SparkSession, out_dir: str, base: DataFrame) -> None:
+    """Fold all complete batches into a new base version, after which readers skip them.
+
+    May run beside the stream: a batch that completes meanwhile is left for the next time.
+    """
+    rows, folded, complete = _current_ratings(spark, out_dir, base)
+    if complete > folded:
+        rows.write.mode("overwrite").parquet(versioned.version_path(os.path.join(out_dir, "base"), complete))

@@ -3,6 +3,7 @@
 import os
 
 from cinefactor.operators.ingest import ingest_rating_files
+from cinefactor.plans import ingesting
 
 
 def test_rerun_after_lost_bookkeeping_adds_nothing(spark, scratch):
@@ -22,3 +23,11 @@ def test_rerun_after_lost_bookkeeping_adds_nothing(spark, scratch):
     lost = ingest_rating_files(spark, lines, table, quarantine, os.path.join(scratch, "done-b"))
     assert lost.count() == 2
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_catalog_updates_applied_twice_quarantine_each_line_once(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    first = ingesting.ingest_catalog_updates(spark, base, scratch).count()
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine")).count()
+    assert ingesting.ingest_catalog_updates(spark, base, scratch).count() == first
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == bad > 0

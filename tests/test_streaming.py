@@ -63,6 +63,33 @@ def test_ingest_and_running_aggregates_across_restarts(spark, scratch):
     assert latest == {(1, 10): 5.0, (1, 11): 3.5, (2, 10): 5.0, (3, 12): 1.0, (9, 9): 1.0}
 
 
+def test_compacted_batches_are_not_read_again(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "latest")
+    base = spark.createDataFrame([(1, 10, 5.0, 1793800000), (9, 9, 1.0, 1)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+
+    def land(name):
+        _frame(spark, [name]).write.mode("append").parquet(landing)
+        _run(upserts.start_latest_ratings(spark, landing, out, available_now=True))
+
+    def current():
+        rows = upserts.current_ratings(spark, out, base)
+        return sorted((r["user_id"], r["movie_id"], r["rating"]) for r in rows.collect()), rows.inputFiles()
+
+    upserts.compact_ratings(spark, out, base)  # nothing landed yet
+    assert current() == ([(1, 10, 5.0), (9, 9, 1.0)], [])
+    land("incoming/2026-11-03/ratings_000001.dat")
+    before, _ = current()
+    upserts.compact_ratings(spark, out, base)
+    upserts.compact_ratings(spark, out, base)
+    after, files = current()
+    assert before == after == [(1, 10, 5.0), (1, 11, 3.5), (2, 10, 5.0), (9, 9, 1.0)]
+    assert files and all("/base/" in f for f in files)
+    land("incoming/2026-11-04/ratings_000002.dat")
+    after, files = current()
+    assert after == [(1, 10, 2.0), (1, 11, 3.5), (2, 10, 5.0), (3, 12, 1.0), (9, 9, 1.0)]
+    assert {f.split("/updates/")[1].split("/")[0] for f in files if "/updates/" in f} == {"batch_id=000000000001"}
+
+
 def test_requests_are_answered_once_across_restarts(spark, scratch):
     from cinefactor.streaming import serving
     # Made-up catalog, model, history and request log.
