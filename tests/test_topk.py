@@ -1,8 +1,10 @@
 """The blocked top-k operator against a brute-force ranking, with ties, exclusions and genre masks."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from cinefactor.operators import topk
 from cinefactor.operators.topk import top_k_by_dot
 
 
@@ -86,3 +88,15 @@ def test_cosine_without_self(spark, data):
         assert [x for x, _ in got[key]] == [x for x, _ in want[key]] or \
             np.allclose([s for _, s in got[key]], [s for _, s in want[key]], atol=1e-12)
         assert np.allclose([s for _, s in got[key]], [s for _, s in want[key]], rtol=1e-9)
+
+
+@pytest.mark.parametrize("decimals", [None, 0])
+def test_targets_scored_in_slices_give_the_same_lists(data, decimals):
+    q, t = data
+    groups = {tid: tid % 4 for tid in t}
+    left = [{"kind": 0, "qid": i, **{f"f{n}": x for n, x in enumerate(v)}} for i, v in q.items()]
+    left += [{"kind": 1, "qid": i, "tid": j} for i in q for j in t if (i * 7 + j) % 5 == 0]
+    left += [{"kind": 2, "qid": i, "grp": g} for i in q for g in (i % 4, 9)]
+    right = pd.DataFrame([{"tid": j, "grp": groups[j], **{f"f{n}": x for n, x in enumerate(v)}} for j, v in t.items()])
+    whole, sliced = (topk._make_block_function(6, False, False, True, True, 16, 3, decimals, n)(pd.DataFrame(left), right) for n in (1000, 7))
+    assert len(whole) and whole.equals(sliced)
