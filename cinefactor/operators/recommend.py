@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefactor.operators.catalog import movie_genre_names
-from cinefactor.operators.splits import split_part, split_ratings
+from cinefactor.operators.splits import of_users, split_part, split_ratings
 from cinefactor.operators.topk import top_k_by_dot
 from cinefactor.operators.training import fold_in
 from cinefactor.session import ensure_checkpoint_dir
@@ -63,7 +63,7 @@ def _relevant_pairs(ratings: DataFrame, users: DataFrame | None, targets: DataFr
     Users come first and duplicates last, so a few users' lists do not shuffle the history.
     """
     if users is not None:
-        ratings = ratings.join(users.select("user_id"), "user_id", "left_semi")
+        ratings = of_users(ratings, users)
     ratings = ratings.join(targets.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
     return rated_pairs(ratings)
 
@@ -72,20 +72,23 @@ def unseen_candidates(ratings: DataFrame, catalog: DataFrame, users: DataFrame,
                       block_rows: int = 4096) -> DataFrame:
     """Every (user, catalog movie) pair the user never rated.
 
-    The output is itself users x catalog, so this is for modest user sets.
-    Catalog ids are packed into blocks that each user row meets by an
-    equi-join on the block number, then unpacked and anti-joined with the
-    rated pairs.
+    The output is itself users x catalog, so only its parts are moved: catalog
+    ids packed into blocks, and what each user rated of each block. Pairs
+    arise where a user and a block meet, and no shuffle follows. The parts are
+    small for what they yield, so the number of tasks does not go by their size.
     """
     ids = catalog.select("movie_id").distinct()
     n_blocks = max(1, math.ceil(ids.count() / block_rows))
-    blocks = (ids.groupBy(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).alias("block"))
-              .agg(F.collect_list("movie_id").alias("movie_ids")))
-    user_blocks = (users.select("user_id").distinct()
-                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    pairs = (user_blocks.join(blocks, "block")
-             .select("user_id", F.explode("movie_ids").alias("movie_id")))
-    return pairs.join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
+    blocks = ids.groupBy(block.alias("block")).agg(F.collect_list("movie_id").alias("movie_ids"))
+    users = users.select("user_id").distinct()
+    rated = (of_users(ratings.select("user_id", "movie_id"), users).distinct()
+             .groupBy("user_id", block.alias("block")).agg(F.collect_list("movie_id").alias("rated")))
+    user_blocks = (users.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
+                   .join(rated, ["user_id", "block"], "left")
+                   .repartition(4 * catalog.sparkSession.sparkContext.defaultParallelism, "user_id", "block"))
+    unseen = F.when(F.col("rated").isNull(), F.col("movie_ids")).otherwise(F.array_except("movie_ids", "rated"))
+    return user_blocks.join(F.broadcast(blocks), "block").select("user_id", F.explode(unseen).alias("movie_id"))
 
 
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def user_genres(ratings: DataFrame, catalog: DataFrame, users: DataFrame | None
     """Distinct whole genre strings of the catalog movies each user rated (any split, any rating)."""
     rated = ratings.select("user_id", "movie_id")
     if users is not None:
-        rated = rated.join(users.select("user_id"), "user_id", "left_semi")
+        rated = of_users(rated, users)
     return (rated.distinct().join(catalog.select("movie_id", "genres"), "movie_id")
             .select("user_id", F.col("genres").alias("genre")).distinct())
 
@@ -118,7 +121,7 @@ def filter_by_user_genre_tokens(described: DataFrame, ratings: DataFrame, catalo
     """List entries sharing at least one genre name with a catalog movie the user rated."""
     users = described.select("user_id").distinct()
     names = movie_genre_names(catalog)
-    user_names = (ratings.select("user_id", "movie_id").join(users, "user_id", "left_semi").distinct()
+    user_names = (of_users(ratings.select("user_id", "movie_id"), users).distinct()
                   .join(names, "movie_id").select("user_id", "genre").distinct())
     entry_names = described.select("user_id", "position", F.explode(F.split("genres", r"\|")).alias("genre"))
     matched = entry_names.join(user_names, ["user_id", "genre"], "left_semi").select("user_id", "position").distinct()

@@ -36,6 +36,13 @@ def requesting_users(requests: DataFrame) -> DataFrame:
     return requests.select("user_id").distinct()
 
 
+def of_users(ratings: DataFrame, users: DataFrame, shares: int = 16) -> DataFrame:
+    """The ratings of the given users. One account may hold a large share of all rows, so each user's are dealt to ``shares`` tasks by movie."""
+    share = F.pmod(F.xxhash64("movie_id"), F.lit(shares)).cast("int")
+    everywhere = users.select("user_id").distinct().withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return ratings.withColumn("_share", share).join(everywhere, ["user_id", "_share"], "left_semi").select(*ratings.columns)
+
+
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Every rating, from all splits, of the given users (a semi-join, so repeats of a user add nothing)."""
     return split_ratings(ratings).join(users.select("user_id"), "user_id", "left_semi") \

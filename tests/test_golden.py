@@ -161,3 +161,13 @@ def test_text_file_readers_and_custom_separator(spark, scratch):
         read_movies(spark, os.path.join(folder, "movies.txt")).count()
     assert sorted(map(tuple, read_movies(spark, os.path.join(folder, "movies.txt"), sep="|").collect())) == \
         [(5, "A (1999)", "Drama"), (6, "B (2000)", "Comedy")]
+
+
+def test_unseen_pairs_are_never_shuffled(spark):
+    ratings = spark.createDataFrame([(1, 2), (1, 2), (1, 9), (3, 1)], "user_id bigint, movie_id bigint")
+    catalog = spark.range(1, 8).withColumnRenamed("id", "movie_id")
+    users = spark.createDataFrame([(1,), (2,), (1,)], "user_id bigint")
+    pairs = rec.unseen_candidates(ratings, catalog, users, block_rows=2)
+    assert sorted(map(tuple, pairs.collect())) == [(u, m) for u in (1, 2) for m in range(1, 8) if (u, m) != (1, 2)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
