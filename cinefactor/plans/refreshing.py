@@ -18,7 +18,7 @@ from cinefactor.operators import training
 from cinefactor.operators.ingest import distinct_new_ratings
 from cinefactor.operators.profile import latest_rating_per_pair
 from cinefactor.operators.scoring import score_rows
-from cinefactor.operators.splits import split_part, split_ratings
+from cinefactor.operators.splits import of_users, split_part, split_ratings
 from cinefactor.operators.topk import top_k_by_dot
 from cinefactor.session import work_dir
 from cinefactor.sources import per_user
@@ -39,7 +39,7 @@ def refresh_lists_after_landing(spark: SparkSession, base_dir: str, out_dir: str
     landed = distinct_new_ratings(t.rating_lines(spark, base_dir)).persist()
     try:
         users = landed.select("user_id").distinct()
-        ratings = t.ratings(spark, base_dir).join(users, "user_id", "left_semi").unionByName(landed)
+        ratings = of_users(t.ratings(spark, base_dir), users).unionByName(landed)
         movie_vectors = t.movie_vectors(spark, base_dir)
         current = latest_rating_per_pair(ratings).select("user_id", "movie_id", "rating")
         vectors, lists = os.path.join(out_dir, "vectors"), os.path.join(out_dir, "lists")
