@@ -17,7 +17,7 @@ import hashlib
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 
 from cinefactor.llm.words import once_per_process
 
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 256 << 20
 ENTRY_BYTES = 400
+LETTER_BYTES = 5
 MAX_DEPTH = 24
 _NEVER = np.int64(1 << 60)
 
@@ -53,6 +54,7 @@ class Vocabulary:
         self.ids: dict[str, int] = dict(model["vocab"])
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: t for t, i in (self.ids | self.specials).items()}
+        self.decimals = {i: str(i) for i in self.strings}
         self.symbols = str.maketrans(dict(enumerate(_byte_symbols())))
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
@@ -60,7 +62,8 @@ class Vocabulary:
         self.reach: dict[str, int] = {}
         for token in self.ids:
             token = token.removesuffix(self.suffix)
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
+            if len(token) > 3:
+                self.reach[token[:4]] = max(self.reach.get(token[:4], 4), len(token))
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         for rank, (a, b) in enumerate(pairs):
@@ -87,7 +90,8 @@ class Vocabulary:
         keys = np.array([(a << 32) | b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
         self.merge_keys = keys[order]
-        self.merge_ranks = np.array([r for r, _ in self.merges.values()], np.int64)[order]
+        self.merge_ranks, self.merge_results = np.array([*self.merges.values()], np.int64)[order].T.copy()
+        self.letter, self.last_letter = (np.array([self.ids.get(chr(c) + end, -1) for c in range(512)], np.int64) for end in ("", self.suffix))
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring tokens could stand side by side in an encoding.
@@ -118,7 +122,7 @@ class Vocabulary:
         """Tokens of a word by greedy longest match from the left."""
         out, at, end, ids, reach = [], 0, len(word), self.ids, self.reach
         while at < end:
-            longest = reach.get(word[at:at + 2], 1)
+            longest = reach.get(word[at:at + 4], 3)
             if end - at <= longest and (token := ids.get(word[at:] + self.suffix)) is not None:
                 out.append(token)
                 break
@@ -135,21 +139,48 @@ class Vocabulary:
     def merge(self, word: str) -> list[int]:
         """Tokens of a word by applying merge rules in order of rank, leftmost first."""
         tokens = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
-        return self._merge_few(tokens) if len(tokens) <= 64 else self._merge_many(tokens)
-
-    def _merge_few(self, tokens: list[int]) -> list[int]:
-        """Scan for the lowest rank before every merge; fastest while the word is short."""
-        rule, none = self.merges.get, (_NEVER, -1)
-        rules = [rule(pair, none) for pair in zip(tokens, tokens[1:])]
-        while rules and (best := min(rules)) is not none:
-            i = rules.index(best)
-            tokens[i:i + 2] = best[1:]
-            del rules[i]
-            if i:
-                rules[i - 1] = rule((tokens[i - 1], best[1]), none)
-            if i < len(rules):
-                rules[i] = rule((best[1], tokens[i + 1]), none)
-        return tokens
+        return self._merge_many(tokens)
+
+    def _merge_together(self, words: list[str]) -> list[list[int]]:
+        """:meth:`merge` of many short words at once: each round applies one rule in every word that has one left."""
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        owner = np.repeat(np.arange(len(words)), counts)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        tokens = np.where(np.append(owner[1:] != owner[:-1], True), self.last_letter[letters], self.letter[letters])
+        rank, new = self._rules(tokens[:-1], tokens[1:], owner[1:] == owner[:-1])
+        done = []
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(owner))))
+            ended = best == _NEVER
+            if ended.any():
+                done.append((owner[ended], tokens[ended]))
+                owner, tokens, rank, new, best = (x[~ended] for x in (owner, tokens, rank, new, best))
+                if not len(tokens):
+                    break
+            at = np.flatnonzero(rank == best)
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])]
+            tokens[at] = new[at]
+            left = np.ones(len(tokens), bool)
+            left[at + 1] = False
+            owner, tokens, rank, new = (x[left] for x in (owner, tokens, rank, new))
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            right = np.minimum(changed + 1, len(tokens) - 1)
+            together = (right > changed) & (owner[right] == owner[changed])
+            rank[changed], new[changed] = (x[:-1] for x in self._rules(tokens[changed], tokens[right], together))
+        owner, tokens = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        tokens = tokens[order].tolist()
+        return [tokens[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _rules(self, left: np.ndarray, right: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of the rule for each pair, or no rank; and a last entry without one."""
+        key = (left << 32) | right
+        at = np.minimum(np.searchsorted(self.merge_keys, key), len(self.merge_keys) - 1)
+        known = together & (self.merge_keys[at] == key)
+        return np.append(np.where(known, self.merge_ranks[at], _NEVER), _NEVER), np.append(self.merge_results[at], -1)
 
     def _merge_many(self, tokens: list[int]) -> list[int]:
         """Take the lowest rank from a heap, so that a long run of letters costs n log n."""
@@ -182,14 +213,19 @@ class Vocabulary:
         owner = np.repeat(np.arange(len(words)), counts)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         if len(inner):
-            for i in np.unique(owner[inner[~self.compatible(flat[inner], flat[inner + 1])]]).tolist():
-                proposed[i] = self.merge(words[i])
+            wrong = np.unique(owner[inner[~self.compatible(flat[inner], flat[inner + 1])]]).tolist()
+            short = [i for i in wrong if len(words[i]) <= 64]
+            for i, tokens in zip(short, self._merge_together([words[i] for i in short]) if short else ()):
+                proposed[i] = tokens
+            for i in wrong:
+                if len(words[i]) > 64:
+                    proposed[i] = self.merge(words[i])
         return proposed
 
     def split(self, chunk: str) -> list[str]:
         """Lower-cased words and special tokens of a run of text without white space."""
         if chunk.isascii() and (self.special is None or "<" not in chunk):
-            return [chunk] if chunk.islower() and chunk.isalpha() else self.pieces.findall(chunk.lower())
+            return self.pieces.findall(chunk.lower())
         out: list[str] = []
         for part in self.special.split(chunk) if self.special else [chunk]:
             if part in self.specials:
@@ -208,8 +244,9 @@ class Vocabulary:
 _GAPS = regex.compile(r"\p{White_Space}+")
 
 
-def _entry_bytes(text: str, pair: tuple[str, str]) -> int:
-    return ENTRY_BYTES + len(text) + len(pair[0]) + len(pair[1])
+def _bytes(texts: Collection[str]) -> int:
+    """About what it takes to remember these words, and their tokens as text."""
+    return ENTRY_BYTES * len(texts) + LETTER_BYTES * sum(map(len, texts))
 
 
 class Encoder:
@@ -227,7 +264,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.words, self.chunks = (dict(islice(kept.items(), len(kept) // 2, None)) for kept in (self.words, self.chunks))
-        self.size = sum(_entry_bytes(text, pair) for kept in (self.words, self.chunks) for text, pair in kept.items())
+        self.size = _bytes(self.words) + _bytes(self.chunks)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """Per text, its token ids and its token strings, as above; the latter is the decoded text."""
@@ -243,21 +280,22 @@ class Encoder:
 
     def _learn(self, chunks: set[str]) -> None:
         vocabulary, known = self.vocabulary, self.words
-        parts = {c: vocabulary.split(c) for c in chunks}
-        new = list(set(chain.from_iterable(parts.values())).difference(known))
+        plain = {c for c in chunks if c.islower() and c.isalpha() and c.isascii()}
+        parts = {c: vocabulary.split(c) for c in chunks - plain}
+        new = list(plain.union(*parts.values()).difference(known))
         special = vocabulary.specials
         tokens = vocabulary.encode_words([vocabulary.spell(w) for w in new if w not in special])
-        strings, tokens = vocabulary.strings, iter(tokens)
+        decimal, string, tokens = vocabulary.decimals.__getitem__, vocabulary.strings.__getitem__, iter(tokens)
         for word in new:
             ids = [special[word]] if word in special else next(tokens)
-            known[word] = " ".join(map(str, ids)), " ".join([strings[i] for i in ids])
-            self.size += _entry_bytes(word, known[word])
+            known[word] = " ".join(map(decimal, ids)), " ".join(map(string, ids))
+        self.chunks.update({c: known[c] for c in plain})
         for chunk, words in parts.items():
             if len(words) == 1:
                 self.chunks[chunk] = known[words[0]]
             else:
                 self.chunks[chunk] = " ".join([known[w][0] for w in words]), " ".join([known[w][1] for w in words])
-            self.size += _entry_bytes(chunk, self.chunks[chunk])
+        self.size += _bytes(new) + _bytes(chunks)
 
     @staticmethod
     def _chunks(text: str) -> list[str]:

@@ -39,6 +39,15 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.decoded_sha256 == sha(library.decode(ids, skip_special_tokens=False))
 
 
+def test_words_merged_together_are_merged_as_each_alone():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    draw = random.Random(3)
+    # Made-up words, with runs of one letter, where the order of merges matters most.
+    words = ["".join(draw.choices("aaenorstthi", k=draw.randint(1, 24))) for _ in range(3000)] + ["a" * n for n in range(1, 60)] + ["é".encode().decode("latin-1")]
+    assert vocabulary._merge_together(words) == [vocabulary.merge(word) for word in words]
+
+
 def test_quality_is_learnt_and_holds_on_unseen_texts(spark):
     good = [prose(i, 60) for i in range(120)]
     bad = [prose(1000 + i, 60).upper().replace(" ", "!! ") for i in range(120)]
