@@ -102,19 +102,32 @@ def heavy_user_report(ratings: DataFrame, min_share: float = 0.001) -> DataFrame
 
 
 def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Counts of suspect rows: exact repeats, re-rated pairs, out-of-range ratings and times, unknown movies."""
-    known = movies.select("movie_id").distinct().withColumn("known", F.lit(True))
-    flagged = ratings.join(known, "movie_id", "left")
+    """Counts of suspect rows: exact repeats, re-rated pairs, out-of-range ratings and times, unknown movies.
+
+    Rows are shuffled once, by pair, which serves both kinds of repeats. Unknown movies are looked up once a movie.
+    """
     rating = F.col("rating")
     out_of_range = (rating < 0.5) | (rating > 5) | ((rating * 2) != F.floor(rating * 2))
     bad_ts = (F.col("ts") <= 0) | (F.col("ts") >= F.lit(2 ** 31))
-    return flagged.agg(
-        _n().alias("n_rows"),
-        (_n() - F.countDistinct("user_id", "movie_id", "rating", "ts")).alias("exact_repeats"),
-        (_n() - F.countDistinct("user_id", "movie_id")).alias("repeated_pairs"),
-        F.count_if(out_of_range).alias("out_of_range"),
-        F.count_if(bad_ts).alias("bad_ts"),
-        F.count_if(F.col("known").isNull()).alias("unknown_movie"))
+    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = ratings.repartition(partitions, "user_id", "movie_id").groupBy("user_id", "movie_id", "rating", "ts").agg(_n().alias("n"))
+    whole = F.count_if(rating.isNotNull() & F.col("ts").isNotNull())
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("n").alias("n"), whole.alias("n_whole"),
+        F.sum(F.when(out_of_range, F.col("n"))).alias("out_of_range"), F.sum(F.when(bad_ts, F.col("n"))).alias("bad_ts"))
+    paired = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    counts = pairs.agg(
+        total("n").alias("n_rows"),
+        (total("n") - total(F.when(paired, F.col("n_whole")))).alias("exact_repeats"),
+        (total("n") - F.count_if(paired)).alias("repeated_pairs"),
+        total("out_of_range").alias("out_of_range"), total("bad_ts").alias("bad_ts"))
+    unknown = (ratings.groupBy("movie_id").agg(_n().alias("n")).join(movies.select("movie_id"), "movie_id", "left_anti")
+               .agg(total("n").alias("unknown_movie")))
+    return counts.crossJoin(unknown)
 
 
 def ratings_for_unknown_movies(ratings: DataFrame, movies: DataFrame, movie_vectors: DataFrame) -> DataFrame:
