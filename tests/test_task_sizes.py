@@ -27,3 +27,10 @@ def test_quality_report_does_not_multiply_rows(tables):
     report = profile.rating_quality_report(ratings, catalog)
     assert "Expand" not in plan_of(report)
     assert tuple(report.first()) == (5, 1, 2, 1, 1, 1)
+
+
+def test_genre_names_filter_scores_lists_once(tables):
+    ratings, catalog, _, lists = tables
+    kept = rec.filter_by_user_genre_tokens(lists, ratings, catalog)
+    assert plan_of(kept).count("FlatMapCoGroupsInPandas") == 1
+    assert {(r["user_id"], r["movie_id"]) for r in kept.collect()} == {(1, 12), (1, 13), (2, 13)}
