@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefactor.operators.catalog import movie_genre_names
-from cinefactor.operators.splits import of_users, split_part, split_ratings
+from cinefactor.operators.splits import distinct_rows, of_users, split_part, split_ratings
 from cinefactor.operators.topk import top_k_by_dot
 from cinefactor.operators.training import fold_in
 from cinefactor.session import ensure_checkpoint_dir
@@ -38,7 +38,7 @@ def user_queries(user_vectors: DataFrame, users: DataFrame | None = None) -> Dat
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Distinct (user, movie) pairs a history holds, named for exclusion."""
-    return ratings.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("target_id")).distinct()
+    return distinct_rows(ratings.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("target_id")))
 
 
 def recommend_top_k(ratings: DataFrame, catalog: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
@@ -106,8 +106,8 @@ def user_genres(ratings: DataFrame, catalog: DataFrame, users: DataFrame | None
     rated = ratings.select("user_id", "movie_id")
     if users is not None:
         rated = of_users(rated, users)
-    return (rated.distinct().join(catalog.select("movie_id", "genres"), "movie_id")
-            .select("user_id", F.col("genres").alias("genre")).distinct())
+    return distinct_rows(rated.join(catalog.select("movie_id", "genres"), "movie_id")
+                         .select("user_id", F.col("genres").alias("genre")))
 
 
 def filter_by_user_genres(described: DataFrame, profile: DataFrame) -> DataFrame:
@@ -225,8 +225,8 @@ def ranking_quality_at_k(ratings: DataFrame, catalog: DataFrame, user_vectors: D
     ids = catalog.select("movie_id").distinct()
     test_users = test.select("user_id").distinct()
     lists = recommend_top_k(train, catalog, user_vectors, movie_vectors, test_users, k=k, exclude=train)
-    relevant = (test.where(F.col("rating") >= relevant_rating).join(ids, "movie_id", "left_semi")
-                .select("user_id", "movie_id").distinct())
+    relevant = distinct_rows(test.where(F.col("rating") >= relevant_rating).join(ids, "movie_id", "left_semi")
+                             .select("user_id", "movie_id"))
     n_rel = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_relevant"))
     hits = (lists.join(relevant, ["user_id", "movie_id"])
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_hits"),

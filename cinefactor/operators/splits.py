@@ -43,6 +43,16 @@ def of_users(ratings: DataFrame, users: DataFrame, shares: int = 16) -> DataFram
     return ratings.withColumn("_share", share).join(everywhere, ["user_id", "_share"], "left_semi").select(*ratings.columns)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for large tables of mostly different rows.
+
+    Equal rows are brought together first. Looking for them before that would
+    have each task hold nearly all rows it reads, for little gain.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *rows.columns).distinct()
+
+
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Every rating, from all splits, of the given users (a semi-join, so repeats of a user add nothing)."""
     return split_ratings(ratings).join(users.select("user_id"), "user_id", "left_semi") \

@@ -1,9 +1,11 @@
 """Plans of jobs over large tables: lists are scored once, and no task gathers the rows of many."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinefactor.operators import profile
 from cinefactor.operators import recommend as rec
+from cinefactor.operators.splits import distinct_rows
 
 
 def plan_of(df, kind="optimizedPlan"):
@@ -34,3 +36,11 @@ def test_genre_names_filter_scores_lists_once(tables):
     kept = rec.filter_by_user_genre_tokens(lists, ratings, catalog)
     assert plan_of(kept).count("FlatMapCoGroupsInPandas") == 1
     assert {(r["user_id"], r["movie_id"]) for r in kept.collect()} == {(1, 12), (1, 13), (2, 13)}
+
+
+def test_equal_rows_meet_before_they_are_compared(spark):
+    rows = spark.range(40).select((F.col("id") % 7).alias("a"), (F.col("id") % 2).alias("b"))
+    found = distinct_rows(rows)
+    plan = plan_of(found, "sparkPlan") + plan_of(found, "executedPlan")
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.distinct().collect()))
