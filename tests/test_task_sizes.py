@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinefactor.operators import profile
 from cinefactor.operators import recommend as rec
 from cinefactor.operators.splits import distinct_rows
+from cinefactor.operators.topk import top_k_by_dot
 
 
 def plan_of(df, kind="optimizedPlan"):
@@ -44,3 +45,9 @@ def test_equal_rows_meet_before_they_are_compared(spark):
     plan = plan_of(found, "sparkPlan") + plan_of(found, "executedPlan")
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.distinct().collect()))
+
+
+def test_as_many_partitions_as_scoring_groups(tables):
+    vectors = tables[2]
+    found = top_k_by_dot(vectors, vectors, 2, query_block_rows=1, target_block_rows=1)
+    assert "RepartitionByExpression [qb" in plan_of(found) and ", 36" in plan_of(found)
